@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tidings.functions import text as textf
 from tidings.functions.verdict import parses_as_json, verdict
 from tidings.operators import backends
+from tidings.operators.backends import call_all
 
 
 def _key(c: Column) -> Column:
@@ -73,7 +74,7 @@ def translate(
 def _remote_scores(df: DataFrame, text_col: str, scorer, policy, concurrency, parallelism) -> DataFrame:
     def run(batches):
         for pdf in batches:
-            replies = backends.call_all(scorer, list(pdf["text"]), policy, concurrency)
+            replies = call_all(scorer, list(pdf["text"]), policy, concurrency)
             yield pd.DataFrame(
                 {
                     "text_key": pdf["text_key"],
