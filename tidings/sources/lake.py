@@ -22,6 +22,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidings.schema import LAKE, LAKE_COLUMNS, PARTITION_COLUMNS
 
@@ -77,9 +78,9 @@ def read_lake(
     spark: SparkSession, path: str, fmt: str = "json", store: ObjectStore | None = None, extra_partitions: tuple = ()
 ) -> DataFrame:
     """Read a lake back with its declared schema (partition values typed as int)."""
-    schema = LAKE
+    schema = T.StructType(list(LAKE.fields))
     for name in extra_partitions:
-        schema = schema.add(name, "string")
+        schema = schema.add(name, T.StringType())
     r = spark.read.schema(schema).format(fmt)
     if store is not None:
         r = r.options(**store.options())

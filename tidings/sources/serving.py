@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidings.schema import SERVING, SERVING_COLUMNS
 
@@ -43,10 +44,10 @@ class ServingTable:
 
     def read(self, spark: SparkSession, extra: tuple = ()) -> DataFrame:
         """The table as stored: the six serving columns (and any ``extra`` columns)."""
-        schema = SERVING
+        schema = T.StructType(list(SERVING.fields))
         for name, dtype in extra:
             schema = schema.add(name, dtype)
-        schema = schema.add(BATCH_COLUMN, "string")
+        schema = schema.add(BATCH_COLUMN, T.StringType())
         return spark.read.schema(schema).parquet(self.path).select(*SERVING_COLUMNS, *[n for n, _ in extra])
 
     def batches(self, spark: SparkSession) -> DataFrame:
