@@ -31,7 +31,7 @@ def test_reference_validity_cases(spark):
 
 def test_validity_edges(spark):
     valid = ["2024-02-29", "2026-06-18T08", "2026-06-18 08:54", "2026-06-18T08:54:53+0200",
-             "2026-06-18T08:54:53,5", "2026-06-18T08:54:53.123456789-05:00", "0001-01-01"]
+             "2026-06-18T08:54:53,5", "2026-06-18T08:54:53.123456789-05:00", "0001-01-01", "2026-06-18T08+02:30"]
     invalid = ["2026", "2026-06", "2026-6-8", "08:54:53", "2026-02-30", "0000-01-01", "2026-06-18T24:00:00",
                " 2026-06-18", "2026-06-18\n", "20260618", "20260618T085453", "2026-W25-4",
                "2026-06-18X08:54:53", "2026-06-18Z", "2025-02-29", "2026-06-18T08:60", "2026-06-18T08:54:53+24:00"]
@@ -75,6 +75,11 @@ date_texts = st.one_of(
         st.sampled_from(["", ".5", ",123", ".1234567", "."]),
         st.sampled_from(["", "Z", "+02:00", "-0530", "+01", "+24:00", "z", "+2"]),
     ),
+    st.builds(
+        lambda y, h, mi, zone: f"{y:04d}-06-18T{h:02d}{mi}{zone}",
+        st.integers(1, 9999), st.integers(0, 23), st.sampled_from(["", ":07", ":07:09", ":07:09.25"]),
+        st.sampled_from(["", "Z", "+02:30", "-0545", "+11"]),
+    ),
     st.text(alphabet="0123456789-T:+Z. ", max_size=26),
 )
 

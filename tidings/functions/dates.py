@@ -36,12 +36,12 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _group(c: Column, i: int) -> Column:
-    return F.regexp_extract(c, ISO_PATTERN, i)
+ZONE_TAIL = r"(Z|[+-]\d{2}(?::?\d{2})?)$"
+FRACTION = r"[.,](\d+)"
 
 
-def _int_or_zero(s: Column) -> Column:
-    return F.when(s == "", F.lit(0)).otherwise(s.try_cast("int"))
+def _num(c: Column, pos: int, n: int) -> Column:
+    return F.substring(c, pos, n).try_cast("int")
 
 
 def iso_parts(c) -> Column:
@@ -49,24 +49,33 @@ def iso_parts(c) -> Column:
 
     Fields: ``valid`` (never null), ``year``..``minute`` (int), ``second``
     (decimal seconds, fraction truncated to microseconds), ``zone`` (the
-    offset as written, ``Z``, or null when naive), ``has_time``,
-    ``has_fraction``.  Invalid text gives ``valid = false`` and null parts.
+    offset as written, ``Z``, or null when naive), ``offset_minutes`` (0 for
+    ``Z`` and naive text), ``has_time``, ``has_fraction``.  Invalid text gives
+    ``valid = false`` and null parts.
+
+    One regular expression validates the text; the parts of a valid text sit
+    at fixed positions, so they are read with ``substring``, and only the
+    variable-length fraction and zone need a (short) pattern each.
     """
     c = _col(c)
     matched = F.coalesce(c.rlike(ISO_PATTERN), F.lit(False))
-    y = _group(c, 1).try_cast("int")
-    mo = _group(c, 2).try_cast("int")
-    d = _group(c, 3).try_cast("int")
-    hh = _int_or_zero(_group(c, 4))
-    mi = _int_or_zero(_group(c, 5))
-    frac = _group(c, 7)
-    sec_text = F.concat(
-        F.when(_group(c, 6) == "", F.lit("0")).otherwise(_group(c, 6)),
-        F.lit("."),
-        F.rpad(F.substring(frac, 1, 6), 6, "0"),
+    y, mo, d = _num(c, 1, 4), _num(c, 6, 2), _num(c, 9, 2)
+    has_time = F.length(c) > 10
+    hh = F.when(has_time, _num(c, 12, 2)).otherwise(F.lit(0))
+    mi = F.when(F.substring(c, 14, 1) == ":", _num(c, 15, 2)).otherwise(F.lit(0))
+    has_seconds = (F.substring(c, 14, 1) == ":") & (F.substring(c, 17, 1) == ":")
+    ss = F.when(has_seconds, F.substring(c, 18, 2)).otherwise(F.lit("0"))
+    frac = F.regexp_extract(c, FRACTION, 1)
+    sec = F.concat(ss, F.lit("."), F.rpad(F.substring(frac, 1, 6), 6, "0")).try_cast("decimal(8,6)")
+    zone_text = F.when(has_time, F.regexp_extract(c, ZONE_TAIL, 1)).otherwise(F.lit(""))
+    zone = F.when(zone_text == "", F.lit(None).cast("string")).otherwise(zone_text)
+    digits = F.regexp_replace(F.substring(zone_text, 2, 5), ":", "")
+    magnitude = _num(digits, 1, 2) * 60 + F.coalesce(_num(digits, 3, 2), F.lit(0))
+    offset = (
+        F.when(zone_text.isin("", "Z"), F.lit(0))
+        .when(F.substring(zone_text, 1, 1) == "-", -magnitude)
+        .otherwise(magnitude)
     )
-    sec = sec_text.try_cast("decimal(8,6)")
-    zone = F.when(_group(c, 8) == "", F.lit(None).cast("string")).otherwise(_group(c, 8))
     calendar_ok = F.try_make_timestamp_ntz(y, mo, d, F.lit(0), F.lit(0), F.lit(0)).isNotNull() & (y >= 1)
     valid = matched & F.coalesce(calendar_ok, F.lit(False))
 
@@ -82,7 +91,8 @@ def iso_parts(c) -> Column:
         keep(mi).alias("minute"),
         keep(sec).alias("second"),
         keep(zone).alias("zone"),
-        keep(_group(c, 4) != "").alias("has_time"),
+        keep(offset).alias("offset_minutes"),
+        keep(has_time).alias("has_time"),
         keep(frac != "").alias("has_fraction"),
     )
 
@@ -96,22 +106,26 @@ def _wall_ntz(p: Column) -> Column:
     return F.make_timestamp_ntz(p["year"], p["month"], p["day"], p["hour"], p["minute"], p["second"])
 
 
-def _zone_id(p: Column, default_zone: str) -> Column:
-    return F.coalesce(p["zone"], F.lit(default_zone))
+def _offset(p: Column) -> Column:
+    return F.make_dt_interval(F.lit(0), F.lit(0), p["offset_minutes"], F.lit(0))
 
 
 def event_instant(c, naive_zone: str = "UTC") -> Column:
     """The instant an ISO date text denotes, as a TIMESTAMP; null when invalid.
 
     An offset or ``Z`` fixes the instant; naive text is read in ``naive_zone``.
+    The offset is applied as interval arithmetic, so no zone is parsed per row.
     """
     p = iso_parts(c)
-    return F.when(
-        p["valid"],
-        F.make_timestamp(
-            p["year"], p["month"], p["day"], p["hour"], p["minute"], p["second"], _zone_id(p, naive_zone)
-        ),
+    as_utc = F.make_timestamp(
+        p["year"], p["month"], p["day"], p["hour"], p["minute"], p["second"], F.lit("UTC")
+    ) - _offset(p)
+    if naive_zone == "UTC":
+        return as_utc
+    naive = F.make_timestamp(
+        p["year"], p["month"], p["day"], p["hour"], p["minute"], p["second"], F.lit(naive_zone)
     )
+    return F.when(p["zone"].isNull(), naive).otherwise(as_utc)
 
 
 def local_wall_time(c, zone: str = "UTC") -> Column:
@@ -121,7 +135,11 @@ def local_wall_time(c, zone: str = "UTC") -> Column:
     already local to ``zone``.
     """
     p = iso_parts(c)
-    return F.when(p["valid"], F.convert_timezone(_zone_id(p, zone), F.lit(zone), _wall_ntz(p)))
+    wall = _wall_ntz(p)
+    utc_wall = wall - _offset(p)
+    if zone == "UTC":
+        return utc_wall
+    return F.when(p["zone"].isNull(), wall).otherwise(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall))
 
 
 def utc_day(c) -> Column:
