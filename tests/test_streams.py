@@ -11,6 +11,7 @@ from tidings.plans import scoring, streams
 from tidings.session import new_location
 from tidings.sources import tables
 from tidings.streaming.enrich import ENRICHED_COLUMNS, EnrichSinks, SinkWriteError, run_available
+from tidings.streaming.topic import CopyCounter
 
 SMALL = "sf0.001"
 
@@ -41,10 +42,11 @@ def test_parked_batch_loses_nothing(spark, expected):
 def test_raise_policy_stops_then_restart_completes(spark, expected):
     topic = streams.staged_topic(spark, folder(SMALL))
     run = streams.new_run(spark)
-    failing = EnrichSinks(run.serving, run.lake, scorer=scoring.STAND_IN, fail_serving=frozenset({1}))
+    seen = CopyCounter(run.seen)
+    failing = EnrichSinks(run.serving, run.lake, scorer=scoring.STAND_IN, fail_serving=frozenset({1}), copies=seen)
     with pytest.raises(Exception, match=SinkWriteError.__name__):
         run_available(streams._enrich_stream(spark, topic), failing, run.checkpoint)
-    healthy = EnrichSinks(run.serving, run.lake, scorer=scoring.STAND_IN)
+    healthy = EnrichSinks(run.serving, run.lake, scorer=scoring.STAND_IN, copies=seen)
     run_available(streams._enrich_stream(spark, topic), healthy, run.checkpoint)
     lake_rows = streams.read_enriched_lake(spark, run.lake).select(*ENRICHED_COLUMNS)
     assert multiset(lake_rows.collect()) == expected
@@ -55,7 +57,7 @@ def test_raise_policy_stops_then_restart_completes(spark, expected):
 def test_available_now_rerun_is_a_no_op(spark):
     topic = streams.staged_topic(spark, folder(SMALL))
     out, checkpoint = new_location(spark, "decoded"), new_location(spark, "checkpoint")
-    sink = streams.TaggedSink(out, streams._decoded)
+    sink = streams.TaggedSink(out, streams._decoded, copies=CopyCounter(new_location(spark, "seen")))
     run_available(streams._enrich_stream(spark, topic), sink, checkpoint)
     first = spark.read.parquet(out).count()
     run_available(streams._enrich_stream(spark, topic), sink, checkpoint)

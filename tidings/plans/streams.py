@@ -25,7 +25,7 @@ from tidings.session import new_location, work_root
 from tidings.sources import tables
 from tidings.streaming import enrich as stream_enrich_ops
 from tidings.streaming.enrich import ENRICHED_COLUMNS, KEY, EnrichSinks, StopRequested, run_available
-from tidings.streaming.topic import TopicFolder, number_copies, stage_topic
+from tidings.streaming.topic import CopyCounter, TopicFolder, stage_topic, with_copy_numbers
 
 SEGMENTS = 4
 KEY_FIELDS = [
@@ -69,6 +69,7 @@ class StreamRun:
     lake: str
     park: str
     checkpoint: str
+    seen: str
 
 
 def new_run(spark: SparkSession) -> StreamRun:
@@ -77,18 +78,19 @@ def new_run(spark: SparkSession) -> StreamRun:
         new_location(spark, "lake"),
         new_location(spark, "parked"),
         new_location(spark, "checkpoint"),
+        new_location(spark, "seen"),
     )
 
 
 def _enrich_stream(spark, topic: TopicFolder):
-    return number_copies(topic.read_stream(spark))
+    return topic.read_stream(spark)
 
 
 def stream_enrich(spark: SparkSession, folder: str, scorer=STAND_IN) -> DataFrame:
     """Stream the topic through decode, labelling and partitioning into both sinks; the lake read back."""
     topic = staged_topic(spark, folder)
     run = new_run(spark)
-    sinks = EnrichSinks(run.serving, run.lake, run_id="1", scorer=scorer)
+    sinks = EnrichSinks(run.serving, run.lake, run_id="1", scorer=scorer, copies=CopyCounter(run.seen))
     run_available(_enrich_stream(spark, topic), sinks, run.checkpoint)
     return read_enriched_lake(spark, run.lake).select(*ENRICHED_COLUMNS)
 
@@ -102,13 +104,15 @@ def stream_restart(spark: SparkSession, folder: str, stop_after: int = 1, scorer
     """
     topic = staged_topic(spark, folder)
     run = new_run(spark)
-    first = EnrichSinks(run.serving, run.lake, run_id="1", scorer=scorer, stop_after=stop_after)
+    first = EnrichSinks(
+        run.serving, run.lake, run_id="1", scorer=scorer, stop_after=stop_after, copies=CopyCounter(run.seen)
+    )
     try:
         run_available(_enrich_stream(spark, topic), first, run.checkpoint)
     except Exception as exc:  # the rehearsed crash surfaces as a failed query
         if StopRequested.__name__ not in str(exc):
             raise
-    again = EnrichSinks(run.serving, run.lake, run_id="1", scorer=scorer)
+    again = EnrichSinks(run.serving, run.lake, run_id="1", scorer=scorer, copies=CopyCounter(run.seen))
     run_available(_enrich_stream(spark, topic), again, run.checkpoint)
     serving = read_serving(spark, run.serving)
     lake_rows = read_enriched_lake(spark, run.lake).select(*KEY, *PARTITION_COLUMNS)
@@ -127,6 +131,7 @@ def stream_sink_failure(spark: SparkSession, folder: str, failing_batch: int = 1
         on_error="park",
         park_path=run.park,
         fail_serving=frozenset({failing_batch}),
+        copies=CopyCounter(run.seen),
     )
     run_available(_enrich_stream(spark, topic), sinks, run.checkpoint)
     served = read_serving(spark, run.serving).select(*KEY)
@@ -142,7 +147,8 @@ def stream_replay_new_checkpoint(spark: SparkSession, folder: str, scorer=STAND_
     topic = staged_topic(spark, folder)
     run = new_run(spark)
     for run_id in ("1", "2"):
-        sinks = EnrichSinks(run.serving, run.lake, run_id=run_id, scorer=scorer)
+        seen = CopyCounter(f"{run.seen}/{run_id}")
+        sinks = EnrichSinks(run.serving, run.lake, run_id=run_id, scorer=scorer, copies=seen)
         run_available(_enrich_stream(spark, topic), sinks, f"{run.checkpoint}/{run_id}")
     serving = read_serving(spark, run.serving)
     return serving.select(
@@ -157,12 +163,14 @@ class TaggedSink:
     path: str
     transform: object
     run_id: str = "1"
+    copies: CopyCounter | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        out = self.transform(batch)
+        tag = f"{self.run_id}-{batch_id:012d}"
+        out = self.transform(with_copy_numbers(batch, tag, self.copies))
         if out.isEmpty():
             return
-        tagged = out.withColumn("batch", F.lit(f"{self.run_id}-{batch_id:012d}"))
+        tagged = out.withColumn("batch", F.lit(tag))
         stream_enrich_ops._write_tagged(tagged, self.path, "parquet", ["batch"])
 
 
@@ -177,7 +185,8 @@ def stream_available_now(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the whole retained topic as a finite stream in bounded batches; the output read back."""
     topic = staged_topic(spark, folder)
     out, checkpoint = new_location(spark, "decoded"), new_location(spark, "checkpoint")
-    run_available(_enrich_stream(spark, topic), TaggedSink(out, _decoded), checkpoint)
+    sink = TaggedSink(out, _decoded, copies=CopyCounter(new_location(spark, "seen")))
+    run_available(_enrich_stream(spark, topic), sink, checkpoint)
     return spark.read.parquet(out).select(*DECODED_COLUMNS)
 
 
@@ -188,13 +197,15 @@ class QuarantineSink:
     quarantine: str
     main: str
     scorer: object
+    copies: CopyCounter | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = stream_enrich_ops.decode_rows(batch).persist()
+        name = f"1-{batch_id:012d}"
+        rows = stream_enrich_ops.decode_rows(with_copy_numbers(batch, name, self.copies)).persist()
         try:
             if rows.isEmpty():
                 return
-            tag = F.lit(f"1-{batch_id:012d}")
+            tag = F.lit(name)
             bad = rows.where(F.col("corrupt")).select(*KEY, "broker_ts", "n_bytes", "raw")
             stream_enrich_ops._write_tagged(bad.withColumn("batch", tag), self.quarantine, "parquet", ["batch"])
             good = enrich.classify(rows.where(~F.col("corrupt")).select(*KEY, *ARTICLE_FIELDS), self.scorer)
@@ -207,7 +218,8 @@ def stream_corrupt_quarantine(spark: SparkSession, folder: str, scorer=STAND_IN)
     """Divert undecodable messages to quarantine while good ones go on to labelling; the main output."""
     topic = staged_topic(spark, folder)
     q, main, checkpoint = (new_location(spark, n) for n in ("quarantine", "main", "checkpoint"))
-    run_available(_enrich_stream(spark, topic), QuarantineSink(q, main, scorer), checkpoint)
+    sink = QuarantineSink(q, main, scorer, copies=CopyCounter(new_location(spark, "seen")))
+    run_available(_enrich_stream(spark, topic), sink, checkpoint)
     return spark.read.parquet(main).select(*KEY, *ARTICLE_FIELDS)
 
 

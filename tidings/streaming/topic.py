@@ -11,21 +11,17 @@ Two sources give the same columns (``msg_partition``, ``msg_offset``,
   offset, to replay history through the streaming job.
 
 Rows equal in (partition, offset) are copies of one record (a replayed
-segment).  ``number_copies`` numbers them 1, 2, ... across micro-batches with
-a small keyed state (one counter per record), so every stored row keeps its
-own identity downstream.  A live Kafka topic has unique offsets; pass
-``unique_offsets=True`` to skip that state.
+segment).  ``CopyCounter`` numbers them 1, 2, ... across micro-batches inside
+the batch writer, so every stored row keeps its own identity downstream.  A
+live Kafka topic has unique offsets and needs no counter.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 RAW_SCHEMA = (
     "msg_offset bigint, topic string, msg_partition int, broker_ts timestamp, msg_key binary, value binary"
@@ -83,25 +79,66 @@ def stage_topic(raw: DataFrame, path: str, segments: int) -> None:
     ordered.sortWithinPartitions("msg_partition", "msg_offset").write.mode("errorifexists").parquet(path)
 
 
-COPY_STATE = "seen long"
+SEEN_SCHEMA = "msg_partition int, msg_offset bigint, n bigint, batch string"
 
 
-def _copy_numbers(key, batches, state):
-    seen = state.get[0] if state.exists else 0
-    for pdf in batches:
-        n = len(pdf)
-        out = pdf.copy()
-        out["copy"] = pd.Series(range(seen + 1, seen + n + 1), index=pdf.index, dtype="int32")
-        seen += n
-        yield out
-    state.update((seen,))
+@dataclass(frozen=True)
+class CopyCounter:
+    """Numbers copies of a record across micro-batches with a small table of seen counts.
+
+    Inside ``foreachBatch``: the batch is folded to one row per distinct
+    record with its count; the counts seen in earlier batches are looked up
+    for the batch's records only (the lookup is bounded by the batch's offset
+    range per topic partition, which prunes the seen table's files and row
+    groups); each record then expands to copies ``prior + 1 .. prior + n``.
+    The batch's counts are written under its batch tag with dynamic partition
+    overwrite, and lookups only consider earlier tags, so a re-executed batch
+    numbers its copies exactly as the first attempt did.  Everything is a
+    native aggregate or join over batch-sized data.
+    """
 
+    path: str
 
-def number_copies(stream: DataFrame, unique_offsets: bool = False) -> DataFrame:
-    """Add ``copy``, the 1-based number of each row among rows with its (partition, offset)."""
-    if unique_offsets:
-        return stream.withColumn("copy", F.lit(1))
-    schema = T.StructType(list(stream.schema.fields) + [T.StructField("copy", T.IntegerType())])
-    return stream.groupBy("msg_partition", "msg_offset").applyInPandasWithState(
-        _copy_numbers, schema, COPY_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    def number(self, batch: DataFrame, tag: str) -> DataFrame:
+        spark = batch.sparkSession
+        folded = batch.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+        prior = self._prior(spark, folded, tag)
+        counts = folded.select("msg_partition", "msg_offset", "n").withColumn("batch", F.lit(tag))
+        (
+            counts.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch")
+            .parquet(self.path)
+        )
+        numbered = folded.join(prior, ["msg_partition", "msg_offset"], "left").withColumn(
+            "prior", F.coalesce(F.col("prior"), F.lit(0))
+        )
+        first, last = F.col("prior") + 1, F.col("prior") + F.col("n")
+        out = numbered.withColumn("copy", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
+        return out.select(*RAW_COLUMNS, "copy")
+
+    def _prior(self, spark, folded: DataFrame, tag: str) -> DataFrame:
+        empty = spark.createDataFrame([], "msg_partition int, msg_offset bigint, prior bigint")
+        try:
+            seen = spark.read.schema(SEEN_SCHEMA).parquet(self.path)
+        except Exception:  # nothing written yet
+            return empty
+        # The offset range of each topic partition in this batch: one small row per partition.
+        bounds = folded.groupBy("msg_partition").agg(
+            F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi")
+        ).collect()
+        if not bounds:
+            return empty
+        cond = None
+        for b in bounds:
+            c = (F.col("msg_partition") == b.msg_partition) & F.col("msg_offset").between(b.lo, b.hi)
+            cond = c if cond is None else cond | c
+        earlier = seen.where((F.col("batch") < F.lit(tag)) & cond)
+        return earlier.groupBy("msg_partition", "msg_offset").agg(F.sum("n").alias("prior"))
+
+
+def with_copy_numbers(batch: DataFrame, tag: str, copies: CopyCounter | None) -> DataFrame:
+    """The batch with ``copy``: numbered by ``copies``, or 1 when offsets are unique."""
+    if copies is None:
+        return batch.withColumn("copy", F.lit(1))
+    return copies.number(batch, tag)
