@@ -16,9 +16,25 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it would run in fewer tasks.
+
+    A table stored as one small file with one row group scans in a single
+    task, which leaves every other core idle during CPU-heavy per-row work
+    (date parsing, JSON decoding, tokenising).  Such a scan is redistributed
+    round-robin to the default parallelism.  A large table already scans in
+    many more tasks than there are cores and is returned unchanged, so no
+    shuffle is added where it would cost.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read table ``name`` from ``folder``, spread over the cores when it is tiny."""
+    return spread(spark.read.parquet(table_path(folder, name)))
 
 
 def news_articles(spark: SparkSession, folder: str) -> DataFrame:

@@ -108,7 +108,8 @@ class EnrichSinks:
             self._serving(tagged, batch_id)
             if self.stop_after is not None and batch_id >= self.stop_after:
                 raise StopRequested(f"stop requested after serving write of batch {batch_id}")
-            lake_rows = tagged.select(*KEY, *LAKE_COLUMNS, "run", "batch")
+            # One writer per date folder (split by adaptive execution when a date is hot).
+            lake_rows = tagged.select(*KEY, *LAKE_COLUMNS, "run", "batch").hint("rebalance", *PARTITION_COLUMNS)
             _write_tagged(lake_rows, self.lake_path, self.lake_format, [*PARTITION_COLUMNS, "batch"])
         finally:
             rows.unpersist()
