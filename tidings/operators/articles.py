@@ -38,9 +38,9 @@ def first_rows(df: DataFrame) -> DataFrame:
     """
     g = df.groupBy(*ARTICLE_FIELDS).agg(
         F.min("row_id").alias("row_id"),
-        F.min_by(F.struct(F.col("is_fake")), F.col("row_id")).alias("first"),
+        F.min_by(F.col("is_fake"), F.col("row_id")).alias("is_fake"),
     )
-    return g.select("row_id", *ARTICLE_FIELDS, F.col("first.is_fake").alias("is_fake"))
+    return g.select("row_id", *ARTICLE_FIELDS, "is_fake")
 
 
 def label_conflicts(df: DataFrame) -> DataFrame:

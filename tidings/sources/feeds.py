@@ -67,117 +67,126 @@ def _articles(df: DataFrame, title: Column, summary: Column, date: Column) -> Da
     )
 
 
-# ----------------------------------------------------------------------- RSS
-
+KINDS = ("rss", "wordpress", "html")
 
-def _rss_parsed(p: DataFrame) -> DataFrame:
-    rss = p.where((F.col("kind") == "rss") & _fetched_ok())
-    return rss.withColumn("parsed", markup.parse_rss("body"))
 
+def _item(a: Column, b: Column, c: Column) -> Column:
+    return F.struct(a.alias("a"), b.alias("b"), c.alias("c"))
 
-def rss_items(p: DataFrame) -> DataFrame:
-    """Kept RSS items (capped) with their raw parts, before normalisation."""
-    return _explode_capped(_rss_parsed(p).where(F.col("parsed.well_formed")), F.col("parsed.items"))
 
+def parsed_payloads(p: DataFrame, heading_tags=("h3", "h4")) -> DataFrame:
+    """Each payload parsed once by its own kind's parser, in one pass over the fetches.
 
-def rss_articles(p: DataFrame) -> DataFrame:
-    """Articles of RSS payloads: first title, 200-character summary, pubDate as ISO 8601."""
-    items = rss_items(p)
-    title = F.coalesce(F.col("item.title"), F.lit(""))
-    summary = F.when(F.col("item.description").isNull(), F.lit("")).otherwise(
-        text.summarise(F.col("item.description"))
-    )
-    date = F.coalesce(dates.rfc2822_to_iso(F.col("item.pubdate")), _fallback_date())
-    return _articles(items, title, summary, date)
+    Adds ``items``, the payload's items in document order as raw
+    ``(a, b, c)`` structs — RSS (title, description, pubDate), WordPress
+    (post JSON), HTML (first heading text) — and ``n_parsed``, the number of
+    items, null when the body does not parse for its kind or the fetch
+    failed.  Each parser receives null for bodies of other kinds, so no body
+    is parsed twice.
+    """
+    ok = _fetched_ok()
+    kind = F.col("kind")
 
+    def body_of(k: str) -> Column:
+        return F.when(ok & (kind == k), F.col("body"))
 
-def rss_pubdates(p: DataFrame) -> DataFrame:
-    """Each kept RSS item's pubDate text and its ISO 8601 form (null when unparseable)."""
-    items = rss_items(p).where(F.col("item.pubdate").isNotNull())
-    return items.select(
-        "fetch_id",
-        "item_pos",
-        F.col("item.pubdate").alias("raw"),
-        dates.rfc2822_to_iso(F.col("item.pubdate")).alias("iso"),
+    out = (
+        p.withColumn("rss", markup.parse_rss(body_of("rss")))
+        .withColumn("headings", markup.parse_listing_udf(heading_tags)(body_of("html")))
+        .withColumn("posts", F.from_json(body_of("wordpress"), "array<string>"))
+    )
+    none = F.lit(None).cast("string")
+    rss_items = F.when(
+        F.col("rss.well_formed"),
+        F.transform("rss.items", lambda i: _item(i["title"], i["description"], i["pubdate"])),
+    )
+    items = (
+        F.when(~ok, F.lit(None))
+        .when(kind == "rss", rss_items)
+        .when(kind == "wordpress", F.transform("posts", lambda e: _item(e, none, none)))
+        .when(kind == "html", F.transform("headings", lambda h: _item(h, none, none)))
+    )
+    n_parsed = (
+        F.when(~ok, F.lit(None).cast("int"))
+        .when(kind == "rss", F.when(F.col("rss.well_formed"), F.size("rss.items")))
+        .when(kind == "wordpress", F.json_array_length(body_of("wordpress")))
+        .when(kind == "html", F.size("headings"))
     )
+    return out.withColumn("items", items).withColumn("n_parsed", n_parsed.cast("int")).drop("rss", "headings", "posts")
 
 
-# ----------------------------------------------------------------- WordPress
+def _articles_of(items: DataFrame, untitled: str, listing_summary: str) -> DataFrame:
+    kind = F.col("kind")
+    a, b, c = F.col("item.a"), F.col("item.b"), F.col("item.c")
+    # WordPress: each post read as a map, so a missing ``date`` (collection time
+    # stands in) differs from an explicit null (kept); a post that is not an
+    # object gives the defaults instead of removing its neighbours.
+    post = F.when(kind == "wordpress", F.from_json(a, "map<string,string>"))
 
+    def rendered(key: str) -> Column:
+        return F.element_at(F.from_json(F.element_at(post, F.lit(key)), "map<string,string>"), F.lit("rendered"))
 
-def _wp_parsed(p: DataFrame) -> DataFrame:
-    wp = p.where((F.col("kind") == "wordpress") & _fetched_ok())
-    # ``json_array_length`` is null unless the body is a JSON array, so error
-    # objects and HTML pages yield nothing instead of an invented post.
-    return wp.withColumn("n_found", F.json_array_length("body")).withColumn(
-        "posts", F.from_json("body", "array<string>")
+    has_date = F.coalesce(F.map_contains_key(post, F.lit("date")), F.lit(False))
+    with_src = items.withColumn("wp_title", rendered("title")).withColumn("wp_excerpt", rendered("excerpt"))
+    wp_title = F.coalesce(markup.markup_to_text(F.col("wp_title")), F.lit(""))
+    wp_summary = text.summarise(F.coalesce(markup.markup_to_text(F.col("wp_excerpt")), F.lit("")))
+    title = (
+        F.when(kind == "rss", F.coalesce(a, F.lit("")))
+        .when(kind == "wordpress", wp_title)
+        .otherwise(F.when(a.isNull(), F.lit(untitled)).otherwise(text.strip_unicode(a)))
     )
+    summary = (
+        F.when(kind == "rss", F.when(b.isNull(), F.lit("")).otherwise(text.summarise(b)))
+        .when(kind == "wordpress", wp_summary)
+        .otherwise(F.lit(listing_summary))
+    )
+    date = (
+        F.when(kind == "rss", F.coalesce(dates.rfc2822_to_iso(c), _fallback_date()))
+        .when(kind == "wordpress", F.when(has_date, F.element_at(post, F.lit("date"))).otherwise(_fallback_date()))
+        .otherwise(_fallback_date())
+    )
+    return _articles(with_src, title, summary, date)
 
 
-def wordpress_articles(p: DataFrame) -> DataFrame:
-    """Articles of WordPress post lists: markup-free title and excerpt, date passed through.
-
-    Each post is read as a map so that a missing ``date`` (collection time
-    stands in) differs from an explicit ``null`` (kept).  A post that is not an
-    object gives the defaults instead of removing its neighbours.
-    """
-    posts = _explode_capped(_wp_parsed(p).where(F.col("n_found").isNotNull()), F.col("posts"))
-    post = F.from_json(F.col("item"), "map<string,string>")
-    rendered_title = F.from_json(F.element_at(post, F.lit("title")), "map<string,string>")
-    rendered_excerpt = F.from_json(F.element_at(post, F.lit("excerpt")), "map<string,string>")
-    title_src = F.element_at(rendered_title, F.lit("rendered"))
-    excerpt_src = F.element_at(rendered_excerpt, F.lit("rendered"))
-    has_date = F.coalesce(F.map_contains_key(post, F.lit("date")), F.lit(False))
-    date = F.when(has_date, F.element_at(post, F.lit("date"))).otherwise(_fallback_date())
-    posts = posts.withColumn("title_src", title_src).withColumn("excerpt_src", excerpt_src).withColumn(
-        "date", date
-    )
-    title = F.coalesce(markup.markup_to_text(F.col("title_src")), F.lit(""))
-    summary = text.summarise(F.coalesce(markup.markup_to_text(F.col("excerpt_src")), F.lit("")))
-    return _articles(posts, title, summary, F.col("date"))
+def collect_articles(
+    p: DataFrame, heading_tags=("h3", "h4"), untitled: str = UNTITLED, summary: str = LISTING_SUMMARY
+) -> DataFrame:
+    """Every payload's articles, all kinds, duplicates kept, from one pass over the fetches."""
+    parsed = parsed_payloads(p.where(F.col("kind").isin(*KINDS)), heading_tags)
+    items = _explode_capped(parsed.where(F.col("items").isNotNull()), F.col("items"))
+    return _articles_of(items, untitled, summary)
 
 
-# ---------------------------------------------------------------------- HTML
+def rss_articles(p: DataFrame) -> DataFrame:
+    """Articles of RSS payloads: first title, 200-character summary, pubDate as ISO 8601."""
+    return collect_articles(p.where(F.col("kind") == "rss"))
 
 
-def _html_parsed(p: DataFrame, heading_tags=("h3", "h4")) -> DataFrame:
-    html = p.where((F.col("kind") == "html") & _fetched_ok())
-    return html.withColumn("headings", markup.parse_listing_udf(heading_tags)("body"))
+def wordpress_articles(p: DataFrame) -> DataFrame:
+    """Articles of WordPress post lists: markup-free title and excerpt, date passed through."""
+    return collect_articles(p.where(F.col("kind") == "wordpress"))
 
 
 def html_articles(
     p: DataFrame, heading_tags=("h3", "h4"), untitled: str = UNTITLED, summary: str = LISTING_SUMMARY
 ) -> DataFrame:
     """Articles of HTML listings: one per article element, titled by its first heading."""
-    items = _explode_capped(_html_parsed(p, heading_tags), F.col("headings"))
-    title = F.when(F.col("item").isNull(), F.lit(untitled)).otherwise(text.strip_unicode(F.col("item")))
-    return _articles(items, title, F.lit(summary), _fallback_date())
-
+    return collect_articles(p.where(F.col("kind") == "html"), heading_tags, untitled, summary)
 
-# ------------------------------------------------------------------ together
 
-
-def collect_articles(p: DataFrame) -> DataFrame:
-    """Every payload's articles, all kinds, duplicates kept."""
-    return rss_articles(p).unionByName(wordpress_articles(p)).unionByName(html_articles(p))
+def rss_pubdates(p: DataFrame) -> DataFrame:
+    """Each kept RSS item's pubDate text and its ISO 8601 form (null when unparseable)."""
+    parsed = parsed_payloads(p.where(F.col("kind") == "rss"))
+    items = _explode_capped(parsed.where(F.col("items").isNotNull()), F.col("items"))
+    items = items.where(F.col("item.c").isNotNull())
+    return items.select(
+        "fetch_id", "item_pos", F.col("item.c").alias("raw"), dates.rfc2822_to_iso(F.col("item.c")).alias("iso")
+    )
 
 
 def fetch_outcomes(p: DataFrame) -> DataFrame:
-    """Per fetch: items found in the payload, items kept under the cap, and why nothing came.
-
-    Each kind's bodies go through that kind's parser only; ``n_parsed`` is
-    null when the body does not parse (not well-formed XML, not a JSON array).
-    """
-    ok = _fetched_ok()
-    rss = _rss_parsed(p).withColumn("n_parsed", F.when(F.col("parsed.well_formed"), F.size("parsed.items")))
-    wp = _wp_parsed(p).withColumn("n_parsed", F.col("n_found"))
-    html = _html_parsed(p).withColumn("n_parsed", F.size("headings"))
-    failed = p.where(~ok).withColumn("n_parsed", F.lit(None).cast("int"))
-    cols = ["fetch_id", "feed_id", "source", "kind", "item_limit", "fetched_at", "error", "body", "n_parsed"]
-    other = p.where(ok & ~F.col("kind").isin(*KINDS)).withColumn("n_parsed", F.lit(None).cast("int"))
-    allk = rss.select(*cols)
-    for part in (wp, html, failed, other):
-        allk = allk.unionByName(part.select(*cols))
+    """Per fetch: items found in the payload, items kept under the cap, and why nothing came."""
+    o = parsed_payloads(p)
     n_found = F.coalesce(F.col("n_parsed"), F.lit(0)).cast("int")
     n_kept = F.least(n_found, F.greatest(F.col("item_limit"), F.lit(0))).cast("int")
     reason = (
@@ -185,7 +194,7 @@ def fetch_outcomes(p: DataFrame) -> DataFrame:
         .when(F.col("n_parsed").isNull(), F.lit("unparseable"))
         .when(n_kept == 0, F.lit("no_items"))
     )
-    return allk.select(
+    return o.select(
         "fetch_id",
         "feed_id",
         "source",
@@ -225,7 +234,6 @@ def feed_health(feeds: DataFrame, p: DataFrame) -> DataFrame:
     )
 
 
-KINDS = ("rss", "wordpress", "html")
 
 
 def registry_problems(feeds: DataFrame) -> DataFrame:
