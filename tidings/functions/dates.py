@@ -179,6 +179,14 @@ def utc_hour_of_instant(ts) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / 3600) * 3600)
 
 
+def _format_wall(y, mo, d, h, mi, s) -> Column:
+    """``yyyy-mm-ddThh:mm:ss`` from calendar fields, with no time zone involved."""
+    return F.format_string(
+        "%04d-%02d-%02dT%02d:%02d:%02d",
+        *[x.cast("int") for x in (y, mo, d, h, mi, s)],
+    )
+
+
 def iso_text_utc(ts) -> Column:
     """An instant written as UTC ``yyyy-mm-ddThh:mm:ss[.ffffff]``, fraction only when non-zero.
 
@@ -187,12 +195,15 @@ def iso_text_utc(ts) -> Column:
     micros = F.unix_micros(_col(ts))
     secs = F.floor(micros / 1_000_000)
     frac = (micros - secs * 1_000_000).cast("long")
-    # ``cast(timestamp as timestamp_ntz)`` uses the session zone, so build the
-    # UTC wall time from epoch seconds instead.
-    wall = F.make_timestamp_ntz(
-        F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
-    ) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
-    base = F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss")
+    # Formatting a TIMESTAMP (or an NTZ value, which is cast to one) goes
+    # through the session zone, so the UTC fields come from epoch arithmetic.
+    days = F.floor(secs / 86400)
+    day = F.date_from_unix_date(days.cast("int"))
+    of_day = (secs - days * 86400).cast("int")
+    base = _format_wall(
+        F.year(day), F.month(day), F.dayofmonth(day),
+        F.floor(of_day / 3600), F.floor(of_day / 60) % 60, of_day % 60,
+    )
     return F.when(
         _col(ts).isNotNull(),
         F.when(frac == 0, base).otherwise(F.concat(base, F.lit("."), F.lpad(frac.cast("string"), 6, "0"))),
@@ -272,5 +283,5 @@ def rfc2822_to_iso(c) -> Column:
     )
     wall = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
     ok = matched & month.isNotNull() & wall.isNotNull() & offset_ok & (hour <= 23) & (minute <= 59) & (second <= 59)
-    text = F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss")
+    text = _format_wall(year, month, day, hour, minute, second)
     return F.when(ok, F.concat(text, F.coalesce(offset, F.lit(""))))
