@@ -152,3 +152,17 @@ def source_freshness(df: DataFrame, as_of: datetime) -> DataFrame:
 def date_shapes(df: DataFrame) -> DataFrame:
     """Rows per (source, shape of the event_date text)."""
     return df.groupBy("source", dates.date_shape("event_date").alias("shape")).agg(_n().alias("n"))
+
+
+def recollection_by_source(df: DataFrame) -> DataFrame:
+    """Per source: rows, distinct articles and the share of rows that repeat an earlier article.
+
+    Articles are counted per (source, article) first, then per source, both
+    with partial aggregation; a source's repeated rows are rows minus distinct
+    articles.
+    """
+    per_article = df.groupBy(*ARTICLE_FIELDS).agg(_n().alias("n"))
+    g = per_article.groupBy("source").agg(F.sum("n").alias("n_rows"), _n().alias("n_articles"))
+    return g.withColumn("n_repeats", F.col("n_rows") - F.col("n_articles")).withColumn(
+        "repeat_share", F.col("n_repeats") / F.col("n_rows")
+    )

@@ -203,3 +203,15 @@ PARTITION_COLUMNS_SQL = f"""
 SELECT row_id, CAST(year(w) AS INTEGER) AS year, CAST(month(w) AS INTEGER) AS month, CAST(day(w) AS INTEGER) AS day
 FROM (SELECT row_id, {dx.utc_wall('event_date')} AS w FROM news_articles)
 """
+
+
+def recollection_rate_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source: stored rows, distinct articles, rows repeating an earlier article and their share."""
+    return articles.recollection_by_source(tables.news_articles(spark, folder))
+
+
+RECOLLECTION_RATE_BY_SOURCE_SQL = f"""
+SELECT source, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_articles,
+       CAST(sum(n) - count(*) AS BIGINT) AS n_repeats, (sum(n) - count(*)) / sum(n) AS repeat_share
+FROM (SELECT {FIELDS}, count(*) AS n FROM news_articles GROUP BY ALL) GROUP BY source
+"""

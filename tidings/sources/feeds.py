@@ -252,3 +252,16 @@ def registry_problems(feeds: DataFrame) -> DataFrame:
     ]
     problems = F.filter(F.array(*[F.when(c, F.lit(code)) for code, c in checks]), lambda x: x.isNotNull())
     return f.select("feed_id", problems.alias("problems")).withColumn("ok", F.size("problems") == 0)
+
+
+def unregistered_sources(articles: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Article source texts that are no label of the registry, with their row counts.
+
+    Null and '' are reported too, as their own rows.  The anti join is keyed
+    by the source text; the registry side is small and broadcast by the
+    optimizer when its measured size allows.
+    """
+    per_source = articles.groupBy("source").agg(F.count(F.lit(1)).alias("n_rows"))
+    labels = feeds.select("source").distinct()
+    unknown = per_source.join(labels, "source", "left_anti")
+    return unknown.select("source", "n_rows")
