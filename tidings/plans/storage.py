@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +20,9 @@ from tidings.sources.serving import ServingTable
 
 
 def with_partitions(df: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Add the lake partition columns derived from ``event_date`` in ``zone``."""
-    return df.select(*[c for c in df.columns if c not in ("year", "month", "day")], *dates.partition_values("event_date", zone))
+    """Add the lake partition columns derived from ``event_date`` in ``zone``, replacing stored ones."""
+    kept = [c for c in df.columns if c not in ("year", "month", "day")]
+    return df.select(*kept, *dates.partition_values("event_date", zone))
 
 
 def append_lake(spark: SparkSession, folder: str, store: lake.ObjectStore | None = None, path: str | None = None) -> DataFrame:
@@ -46,13 +49,11 @@ def lake_object_store_write(spark: SparkSession, folder: str) -> DataFrame:
     from ``LAKE_STORE_PATH``; without them the same write goes to a fresh
     folder under the session's work folder.
     """
-    import os
-
     store = lake.ObjectStore.from_env()
-    path = os.environ.get("LAKE_STORE_PATH") if store is not None else None
-    if store is not None and path:
-        path = f"{path.rstrip('/')}/lake-{new_location(spark, 'run').rsplit('-', 1)[-1]}"
-    return append_lake(spark, folder, store=store if path else None, path=path)
+    bucket = os.environ.get("LAKE_STORE_PATH") if store is not None else None
+    if store is None or not bucket:
+        return append_lake(spark, folder)
+    return append_lake(spark, folder, store=store, path=f"{bucket.rstrip('/')}/lake-{uuid.uuid4().hex}")
 
 
 def append_serving(spark: SparkSession, folder: str, batch_id: str | None = None) -> DataFrame:
