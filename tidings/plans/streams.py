@@ -27,7 +27,10 @@ from tidings.streaming import enrich as stream_enrich_ops
 from tidings.streaming.enrich import ENRICHED_COLUMNS, KEY, EnrichSinks, StopRequested, run_available
 from tidings.streaming.topic import CopyCounter, TopicFolder, stage_topic, with_copy_numbers
 
-SEGMENTS = 4
+# The replayed topic is cut into segments of about this many records, one
+# segment per micro-batch, and at least MIN_SEGMENTS of them.
+RECORDS_PER_SEGMENT = 100_000
+MIN_SEGMENTS = 4
 KEY_FIELDS = [
     T.StructField("msg_partition", T.IntegerType()),
     T.StructField("msg_offset", T.LongType()),
@@ -35,11 +38,19 @@ KEY_FIELDS = [
 ]
 
 
-def staged_topic(spark: SparkSession, folder: str, segments: int = SEGMENTS) -> TopicFolder:
-    """The landed topic written as ordered segments under the work folder."""
+def staged_topic(spark: SparkSession, folder: str, segments: int | None = None) -> TopicFolder:
+    """The landed topic written as ordered segments under the work folder.
+
+    Without ``segments``, the count follows the topic's size (its row count
+    comes from Parquet metadata), so micro-batches stay bounded as it grows.
+    """
     work_root(spark)
+    raw = tables.raw_news(spark, folder)
+    if segments is None:
+        records = spark.read.parquet(tables.table_path(folder, "raw_news")).count()
+        segments = max(MIN_SEGMENTS, -(-records // RECORDS_PER_SEGMENT))
     path = new_location(spark, "topic")
-    stage_topic(tables.raw_news(spark, folder), path, segments)
+    stage_topic(raw, path, segments)
     return TopicFolder(path)
 
 
@@ -137,8 +148,8 @@ def stream_sink_failure(spark: SparkSession, folder: str, failing_batch: int = 1
     served = read_serving(spark, run.serving).select(*KEY)
     lake_rows = read_enriched_lake(spark, run.lake).select(*ENRICHED_COLUMNS)
     from_serving = lake_rows.join(served, KEY, "left_semi")
-    parked_schema = _lake_schema([]).add("run", T.StringType()).add("batch", T.StringType())
-    parked = spark.read.schema(T.StructType([f for f in parked_schema.fields])).parquet(run.park)
+    parked_schema = _lake_schema([T.StructField("run", T.StringType()), T.StructField("batch", T.StringType())])
+    parked = spark.read.schema(parked_schema).parquet(run.park)
     return from_serving.unionByName(parked.select(*ENRICHED_COLUMNS))
 
 
