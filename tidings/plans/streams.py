@@ -149,8 +149,11 @@ def stream_sink_failure(spark: SparkSession, folder: str, failing_batch: int = 1
     lake_rows = read_enriched_lake(spark, run.lake).select(*ENRICHED_COLUMNS)
     from_serving = lake_rows.join(served, KEY, "left_semi")
     parked_schema = _lake_schema([T.StructField("run", T.StringType()), T.StructField("batch", T.StringType())])
-    parked = spark.read.schema(parked_schema).parquet(run.park)
-    return from_serving.unionByName(parked.select(*ENRICHED_COLUMNS))
+    try:
+        parked = spark.read.schema(parked_schema).parquet(run.park).select(*ENRICHED_COLUMNS)
+    except Exception:  # no batch was parked
+        return from_serving
+    return from_serving.unionByName(parked)
 
 
 def stream_replay_new_checkpoint(spark: SparkSession, folder: str, scorer=STAND_IN) -> DataFrame:

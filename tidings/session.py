@@ -18,7 +18,13 @@ from pyspark.sql import SparkSession
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and checkpoints of this session."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote (Connect) session: the server owns checkpointing
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current

@@ -16,20 +16,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, max_tasks: int = 64) -> DataFrame:
     """Spread a scan over the cluster's cores when it would run in fewer tasks.
 
     A table stored as one small file with one row group scans in a single
     task, which leaves every other core idle during CPU-heavy per-row work
     (date parsing, JSON decoding, tokenising).  Such a scan is redistributed
-    round-robin to the default parallelism.  A large table already scans in
-    many more tasks than there are cores and is returned unchanged, so no
-    shuffle is added where it would cost.
+    round-robin to the default parallelism, at most ``max_tasks`` tasks (a
+    table that fits one row group gains nothing from thousands of tasks on a
+    large cluster).  A large table already scans in many more tasks than that
+    and is returned unchanged, so no shuffle is added where it would cost.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min(df.sparkSession.sparkContext.defaultParallelism, max_tasks)
+        current = df.rdd.getNumPartitions()
+    except Exception:  # a remote (Connect) session exposes no partition counts
+        return df
+    return df.repartition(target) if current < target else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
