@@ -138,3 +138,32 @@ def test_shapes(spark):
     assert _eval(spark, values, dates.date_shape) == [
         "null", "empty", "date_only", "offset", "zulu", "naive_fraction", "naive", "invalid"
     ]
+
+
+def python_rfc2822(s: str):
+    """The standard library's reading of an RFC 2822 date, as ISO text keeping the offset."""
+    from email.utils import parsedate_to_datetime
+
+    try:
+        return parsedate_to_datetime(s).isoformat()
+    except (TypeError, ValueError, IndexError):
+        return None
+
+
+rfc_texts = st.builds(
+    lambda wd, d, mon, y, hh, mm, ss, zone: f"{wd}{d} {mon} {y} {hh:02d}:{mm:02d}{ss}{zone}",
+    st.sampled_from(["", "Thu, ", "Mon, ", "Fri "]),
+    st.integers(0, 32),
+    st.sampled_from(["Jan", "Feb", "Jun", "June", "Sep", "September", "Dec", "jun"]),
+    st.sampled_from(["2026", "26", "69", "68", "1999", "00"]),
+    st.integers(0, 25),
+    st.integers(0, 61),
+    st.sampled_from(["", ":00", ":59", ":60", ":07"]),
+    st.sampled_from(["", " +0200", " -0530", " -0000", " GMT", " UT", " Z", " EST", " PDT", " CEST", " +2400"]),
+)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(rfc_texts, min_size=1, max_size=60))
+def test_rfc2822_matches_standard_library(spark, values):
+    assert _eval(spark, values, dates.rfc2822_to_iso) == [python_rfc2822(v) for v in values]

@@ -9,6 +9,8 @@ import datetime as dt
 import json
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tidings.sources import feeds as fx
 from tidings.sources import markup
@@ -178,3 +180,26 @@ def test_registry_check(spark):
         2: (["bad_kind", "bad_limit", "bad_url", "dup_source"], False),
         3: (["bad_limit", "bad_url"], False),
     }
+
+
+def _strip_markup(s: str) -> str:
+    import html as html_lib
+    import re
+
+    return html_lib.unescape(re.sub(r"<[A-Za-z/][^<>]*>", "", re.sub(r"(?s)<!--.*?-->", "", s)))
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    st.lists(
+        st.one_of(
+            st.sampled_from(["<b>", "</b>", "<p class='x'>", "</p>", "<br/>", "<!-- note -->", "&amp;", "&eacute;",
+                             "&#233;", "&#x1F4C8;", "&nbsp;", "&apos;", "&lt;", " ", "\n", "a", "Ça", "📈", "x < y"]),
+            st.text(alphabet="abc é", max_size=5),
+        ),
+        max_size=12,
+    )
+)
+def test_markup_text_matches_tag_removal_and_unescape(parts):
+    fragment = "".join(parts)
+    assert markup.markup_text(fragment) == _strip_markup(fragment)
