@@ -25,9 +25,36 @@ def fold_copies(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*RECORD_KEY, "topic", "broker_ts", "value").agg(F.count(F.lit(1)).alias("n_copies"))
 
 
+# A record with more copies than this is expanded in chunks spread over tasks.
+COPY_CHUNK = 100_000
+
+
+def expand_counted(df: DataFrame, count: str, out: str = "copy", first: str | None = None,
+                   chunk: int = COPY_CHUNK) -> DataFrame:
+    """Expand each row into ``count`` rows numbered ``first + 1 .. first + count`` in ``out``.
+
+    Rows with at most ``chunk`` copies expand in place.  A hot row (one
+    record replayed so often that it holds a large share of the table) is
+    first cut into chunks, the chunks are hash-distributed over the shuffle
+    partitions, and each chunk expands in its own task, so no single task
+    generates the whole group.
+    """
+    n = F.col(count).cast("long")
+    base = F.lit(0).cast("long") if first is None else F.col(first).cast("long")
+    small = df.where(n <= chunk).withColumn(out, F.explode(F.sequence((base + 1).cast("int"), (base + n).cast("int"))))
+    chunks = F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))
+    # An explicit partition count: adaptive execution would merge the tiny chunk rows back into one task.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    big = df.where(n > chunk).withColumn("_chunk", F.explode(chunks)).repartition(tasks, "_chunk")
+    lo = (base + F.col("_chunk") * chunk + 1).cast("int")
+    hi = (base + F.least((F.col("_chunk") + 1) * chunk, n)).cast("int")
+    big = big.withColumn(out, F.explode(F.sequence(lo, hi))).drop("_chunk")
+    return small.unionByName(big)
+
+
 def expand_copies(folded: DataFrame) -> DataFrame:
     """Back to one row per stored row, numbered by ``copy`` from 1."""
-    return folded.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n_copies").cast("int"))))
+    return expand_counted(folded, "n_copies")
 
 
 def decoded_records(raw: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidings.operators.messages import expand_counted
+
 RAW_SCHEMA = (
     "msg_offset bigint, topic string, msg_partition int, broker_ts timestamp, msg_key binary, value binary"
 )
@@ -113,9 +115,7 @@ class CopyCounter:
         numbered = folded.join(prior, ["msg_partition", "msg_offset"], "left").withColumn(
             "prior", F.coalesce(F.col("prior"), F.lit(0))
         )
-        first, last = F.col("prior") + 1, F.col("prior") + F.col("n")
-        out = numbered.withColumn("copy", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
-        return out.select(*RAW_COLUMNS, "copy")
+        return expand_counted(numbered, "n", first="prior").select(*RAW_COLUMNS, "copy")
 
     def _prior(self, spark, folded: DataFrame, tag: str) -> DataFrame:
         empty = spark.createDataFrame([], "msg_partition int, msg_offset bigint, prior bigint")
