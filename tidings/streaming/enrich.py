@@ -99,6 +99,8 @@ class EnrichSinks:
         return f"{self.run_id}-{batch_id:012d}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # The raw batch is read once: copy numbering and enrichment both scan it.
+        batch = batch.persist()
         numbered = with_copy_numbers(batch, self.tag(batch_id), self.copies)
         rows = enrich_rows(numbered, self.scorer, self.translator, self.zone).persist()
         try:
@@ -113,6 +115,7 @@ class EnrichSinks:
             _write_tagged(lake_rows, self.lake_path, self.lake_format, [*PARTITION_COLUMNS, "batch"])
         finally:
             rows.unpersist()
+            batch.unpersist()
 
     def _serving(self, tagged: DataFrame, batch_id: int) -> None:
         out = tagged.select(*SERVING_COLUMNS, *KEY, "run", "batch")
