@@ -63,8 +63,28 @@ class JdbcServingTable:
     table: str = "news_articles"
     properties: dict = field(default_factory=dict)
 
-    def append(self, batch: DataFrame) -> None:
-        batch.select(*SERVING_COLUMNS).write.jdbc(self.url, self.table, mode="append", properties=self.properties)
+    def has_batch(self, spark: SparkSession, batch_id: str) -> bool:
+        """Whether rows of ``batch_id`` are already in the table (an empty or absent table has none)."""
+        quoted = batch_id.replace("'", "''")
+        probe = f"(SELECT 1 AS present FROM {self.table} WHERE {BATCH_COLUMN} = '{quoted}') AS probe"
+        try:
+            return not spark.read.jdbc(self.url, probe, properties=self.properties).isEmpty()
+        except Exception:  # the table does not exist yet
+            return False
+
+    def append(self, batch: DataFrame, batch_id: str | None = None) -> None:
+        """Append six columns (plus ``batch_id`` when given); the writer creates the table if absent.
+
+        With a batch id, a batch already recorded is skipped, and the rows are
+        written by one task so that they commit in one transaction with their
+        id.  Without one, each task commits its own rows in parallel.
+        """
+        rows = batch.select(*SERVING_COLUMNS)
+        if batch_id is not None:
+            if self.has_batch(batch.sparkSession, batch_id):
+                return
+            rows = rows.withColumn(BATCH_COLUMN, F.lit(batch_id)).coalesce(1)
+        rows.write.jdbc(self.url, self.table, mode="append", properties=self.properties)
 
     def read(
         self, spark: SparkSession, key: str = "row_id", lower: int = 0, upper: int = 0, partitions: int = 1
