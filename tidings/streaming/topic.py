@@ -23,7 +23,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.operators.messages import expand_counted
 
 RAW_SCHEMA = (
     "msg_offset bigint, topic string, msg_partition int, broker_ts timestamp, msg_key binary, value binary"
@@ -115,7 +114,9 @@ class CopyCounter:
         numbered = folded.join(prior, ["msg_partition", "msg_offset"], "left").withColumn(
             "prior", F.coalesce(F.col("prior"), F.lit(0))
         )
-        return expand_counted(numbered, "n", first="prior").select(*RAW_COLUMNS, "copy")
+        # A micro-batch is bounded, so its copies expand in place.
+        first, last = (F.col("prior") + 1).cast("int"), (F.col("prior") + F.col("n")).cast("int")
+        return numbered.withColumn("copy", F.explode(F.sequence(first, last))).select(*RAW_COLUMNS, "copy")
 
     def _prior(self, spark, folded: DataFrame, tag: str) -> DataFrame:
         empty = spark.createDataFrame([], "msg_partition int, msg_offset bigint, prior bigint")
