@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidings import schema
 
 
 def table_path(folder: str, name: str) -> str:
@@ -79,5 +78,4 @@ __all__ = [
     "feeds",
     "feed_fetches",
     "model_replies",
-    "schema",
 ]
