@@ -71,6 +71,7 @@ def model_replies(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = [
     "table_path",
+    "spread",
     "read_table",
     "news_articles",
     "lake_articles",
