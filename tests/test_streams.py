@@ -70,3 +70,41 @@ def test_replay_with_new_checkpoint_doubles_by_run(spark, expected):
     out = streams.stream_replay_new_checkpoint(spark, folder(SMALL))
     per_run = {r.run: r.n for r in out.groupBy("run").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert per_run == {1: len(expected), 2: len(expected)}
+
+
+class FileCountingScorer:
+    """A remote-style scorer that answers like the stand-in and logs each call to a file (made up for the test)."""
+
+    def __init__(self, log_path):
+        self.log_path = log_path
+
+    def call(self, text):
+        import hashlib
+        import json
+
+        from tidings.operators.backends import Reply
+
+        with open(self.log_path, "a", encoding="utf-8") as f:
+            f.write(json.dumps(text) + "\n")
+        label = "FAKE" if hashlib.md5(text.encode()).hexdigest()[0] in "012" else "REAL"
+        return Reply(200, json.dumps({"text": text, "label": label}), None)
+
+
+def test_each_message_scored_once_and_sinks_agree(spark, expected, tmp_path):
+    from tidings.functions.text import model_input
+
+    log = tmp_path / "calls.log"
+    topic = streams.staged_topic(spark, folder(SMALL), segments=1)
+    run = streams.new_run(spark)
+    sinks = EnrichSinks(run.serving, run.lake, scorer=FileCountingScorer(str(log)), copies=CopyCounter(run.seen))
+    run_available(streams._enrich_stream(spark, topic), sinks, run.checkpoint)
+    lake_rows = streams.read_enriched_lake(spark, run.lake).select(*ENRICHED_COLUMNS)
+    assert multiset(lake_rows.collect()) == expected
+    calls = log.read_text(encoding="utf-8").splitlines()
+    distinct_inputs = lake_rows.select(model_input()).distinct().count()
+    assert len(calls) == len(set(calls)) == distinct_inputs
+    served = streams.read_serving(spark, run.serving).select("msg_partition", "msg_offset", "copy", "is_fake")
+    both = served.join(lake_rows.select("msg_partition", "msg_offset", "copy", F.col("is_fake").alias("lake_label")),
+                       ["msg_partition", "msg_offset", "copy"])
+    assert both.count() == len(expected)
+    assert both.where(F.col("is_fake") != F.col("lake_label")).count() == 0
