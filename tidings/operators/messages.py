@@ -115,9 +115,13 @@ def repeated_messages(raw: DataFrame) -> DataFrame:
 
 
 def late_messages(raw: DataFrame, max_lag_hours: float = 24.0) -> DataFrame:
-    """Decodable messages that reached the topic more than ``max_lag_hours`` after their event time."""
-    good = decoded_records(raw).where(~F.col("m.corrupt"))
-    good = good.withColumn("event_ts", dates.event_instant(F.col("m.event_date")))
+    """Decodable messages that reached the topic more than ``max_lag_hours`` after their event time.
+
+    Corrupt messages have no event date, so their lag is null and they never
+    qualify; no separate filter (which the optimizer would evaluate with its
+    own copy of the decode) is needed.
+    """
+    good = decoded_records(raw).withColumn("event_ts", dates.event_instant(F.col("m.event_date")))
     lag = (F.unix_micros("broker_ts") - F.unix_micros("event_ts")) / 3_600_000_000
     late = good.withColumn("lag_hours", lag.cast("double")).where(F.col("lag_hours") > max_lag_hours)
     return expand_copies(late).select(
