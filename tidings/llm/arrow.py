@@ -46,3 +46,24 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, in
         stop = min(stop, rows)
         yield row, stop
         row = stop
+
+
+def dealt(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """Many small records as one row per bucket, each column the bytes of an array.
+
+    Shuffling these rows moves the same data as shuffling the records, at a
+    fraction of the cost per record.
+    """
+    order = np.argsort(bucket, kind="stable")
+    ordered = bucket[order]
+    cuts = np.append(np.flatnonzero(np.diff(ordered, prepend=-1)), len(ordered))
+    arrays = [pa.array(ordered[cuts[:-1]], pa.int32())]
+    for values in columns.values():
+        data, size = memoryview(np.ascontiguousarray(values[order]).tobytes()), values[:1].nbytes
+        arrays.append(pa.array([data[a * size : b * size] for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()))
+    return pa.RecordBatch.from_arrays(arrays, names=["bucket", *columns])
+
+
+def buckets(session) -> int:
+    """Into how many groups to deal records: a few for each shuffle partition, so that each fits a task's memory."""
+    return 4 * int(session.conf.get("spark.sql.shuffle.partitions"))

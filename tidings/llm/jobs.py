@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import archive, chat, extraction, licences, packing, quality, urls
+from tidings.llm import archive, chat, decontamination, extraction, licences, packing, quality, repeats, urls
 from tidings.session import new_location
 from tidings.sources.scratch import stored
 from tidings.sources.tables import table_path
@@ -90,3 +90,25 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
     measured = stored(quality.measure(docs).drop("text"), "document-quality")
     return quality.judge_hosts(measured).drop("source")
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in the benchmark, and in which of its items."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.decontaminate(docs, _table(spark, folder, "benchmark"), with_text=False)
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+    )
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 20 and more words that occur earlier."""
+    left = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t\n\x0B\f\r]+", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
