@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import archive, chat, decontamination, extraction, licences, packing, quality, repeats, urls
+from tidings.llm import archive, chat, decontamination, extraction, licences, packing, quality, repeats, similarity, urls
 from tidings.session import new_location
 from tidings.sources.scratch import stored
 from tidings.sources.tables import table_path
@@ -112,3 +112,9 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     left = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t\n\x0B\f\r]+", " "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their four-word shingles."""
+    docs = _table(spark, folder, "documents")
+    return similarity.similar_documents(docs, length=4, percent=85)
