@@ -35,7 +35,7 @@ from tidings.llm.words import NOT_BLANK, Hasher, Words, mix
 #: Words of the phrase that ends a prefix.
 PHRASE = 6
 #: Text whose repeats a task settles by itself before it passes suffixes on.
-SHARD_BYTES = 1 << 23
+SHARD_BYTES = 1 << 22
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -211,7 +211,7 @@ def _cut(text_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
-            for low, high in slices(batch.column(text_col), SHARD_BYTES // 2):
+            for low, high in slices(batch.column(text_col), SHARD_BYTES):
                 yield cut(batch.slice(low, high - low), hasher)
 
     def cut(batch: pa.RecordBatch, hasher: Hasher) -> pa.RecordBatch:

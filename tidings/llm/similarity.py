@@ -34,7 +34,7 @@ from tidings.llm.words import NOT_BLANK, Hasher, Words, mix
 from tidings.sources.scratch import stored
 
 #: Text from which a task hands on each segment once.
-SHARD_BYTES = 1 << 23
+SHARD_BYTES = 1 << 22
 #: Shingles in one side of a tile.
 TILE = 1 << 21
 
@@ -237,7 +237,7 @@ def _described(length: int, id_col: str, text_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
-            for low, high in slices(batch.column(text_col), SHARD_BYTES // 2):
+            for low, high in slices(batch.column(text_col), SHARD_BYTES):
                 part = batch.slice(low, high - low)
                 sets, begin = shingle_sets(Words(part.column(text_col), NOT_BLANK, hasher, lower=True), length)
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(sets))])

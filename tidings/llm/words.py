@@ -15,6 +15,10 @@ from tidings.llm.arrow import utf8
 _BASE = 0x9E3779B97F4A7C55  # odd, so it has an inverse modulo 2**64
 
 
+#: Bytes hashed at once; each takes up some thirty bytes of memory meanwhile.
+HASHED_BYTES = 1 << 20
+
+
 def bytes_but(*ranges: tuple[int, int]) -> np.ndarray:
     """A table of all byte values that is true outside ``ranges`` (both ends included)."""
     table = np.ones(256, bool)
@@ -88,7 +92,14 @@ class Words:
         self.end = np.flatnonzero(inside & ~after_end[1:]) + 1
         self.first = np.searchsorted(self.start, self.offsets)
         self.hasher = hasher
-        self.hash = hasher.stretch(hasher.sums(self.data.astype(np.uint64) + np.uint64(1)), self.start, self.end)
+        self.hash = np.zeros(len(self.start), np.uint64)
+        size = len(self.data)
+        cuts = np.searchsorted(self.start, np.arange(0, size + HASHED_BYTES, HASHED_BYTES))
+        for low, high in zip(cuts, cuts[1:]):
+            if low < high:
+                start, end = self.start[low:high], self.end[low:high]
+                sums = hasher.sums(self.data[start[0] : end[-1]].astype(np.uint64) + np.uint64(1))
+                self.hash[low:high] = hasher.stretch(sums, start - start[0], end - start[0])
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all windows of ``length`` words that lie in one text, and the word each starts at."""
