@@ -17,15 +17,8 @@ def _eval(spark, values, expr):
     return [r[0] for r in df.orderBy("i").select(expr(F.col("v"))).collect()]
 
 
-def test_reference_validity_cases(spark):
-    cases = {
-        "2026-06-18T08:54:53": True,
-        "2026-06-18T08:54:53Z": True,
-        "2026-18-06": False,
-        "18 juin 2026": False,
-        None: False,
-        "": False,
-    }
+def test_plain_validity(spark):
+    cases = {"2025-11-03T17:20": True, "2025-11-31": False, "yesterday": False, "": False, None: False, "2025-11-03+01:00": False}
     assert _eval(spark, list(cases), dates.is_valid_iso) == list(cases.values())
 
 

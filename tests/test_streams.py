@@ -11,7 +11,6 @@ from tidings.plans import scoring, streams
 from tidings.session import new_location
 from tidings.sources import tables
 from tidings.streaming.enrich import ENRICHED_COLUMNS, EnrichSinks, SinkWriteError, run_available
-from tidings.streaming.topic import CopyCounter
 
 SMALL = "sf0.001"
 
@@ -42,11 +41,10 @@ def test_parked_batch_loses_nothing(spark, expected):
 def test_raise_policy_stops_then_restart_completes(spark, expected):
     topic = streams.staged_topic(spark, folder(SMALL))
     run = streams.new_run(spark)
-    seen = CopyCounter(run.seen)
-    failing = EnrichSinks(run.serving, run.lake, scorer=scoring.STAND_IN, fail_serving=frozenset({1}), copies=seen)
+    failing = EnrichSinks(run.serving, run.lake, scorer=scoring.STAND_IN, fail_serving=frozenset({1}))
     with pytest.raises(Exception, match=SinkWriteError.__name__):
         run_available(streams._enrich_stream(spark, topic), failing, run.checkpoint)
-    healthy = EnrichSinks(run.serving, run.lake, scorer=scoring.STAND_IN, copies=seen)
+    healthy = EnrichSinks(run.serving, run.lake, scorer=scoring.STAND_IN)
     run_available(streams._enrich_stream(spark, topic), healthy, run.checkpoint)
     lake_rows = streams.read_enriched_lake(spark, run.lake).select(*ENRICHED_COLUMNS)
     assert multiset(lake_rows.collect()) == expected
@@ -57,7 +55,7 @@ def test_raise_policy_stops_then_restart_completes(spark, expected):
 def test_available_now_rerun_is_a_no_op(spark):
     topic = streams.staged_topic(spark, folder(SMALL))
     out, checkpoint = new_location(spark, "decoded"), new_location(spark, "checkpoint")
-    sink = streams.TaggedSink(out, streams._decoded, copies=CopyCounter(new_location(spark, "seen")))
+    sink = streams.TaggedSink(out, streams._decoded)
     run_available(streams._enrich_stream(spark, topic), sink, checkpoint)
     first = spark.read.parquet(out).count()
     run_available(streams._enrich_stream(spark, topic), sink, checkpoint)
@@ -94,9 +92,9 @@ def test_each_message_scored_once_and_sinks_agree(spark, expected, tmp_path):
     from tidings.functions.text import model_input
 
     log = tmp_path / "calls.log"
-    topic = streams.staged_topic(spark, folder(SMALL), segments=1)
+    topic = streams.staged_topic(spark, folder(SMALL), batches=1)
     run = streams.new_run(spark)
-    sinks = EnrichSinks(run.serving, run.lake, scorer=FileCountingScorer(str(log)), copies=CopyCounter(run.seen))
+    sinks = EnrichSinks(run.serving, run.lake, scorer=FileCountingScorer(str(log)))
     run_available(streams._enrich_stream(spark, topic), sinks, run.checkpoint)
     lake_rows = streams.read_enriched_lake(spark, run.lake).select(*ENRICHED_COLUMNS)
     assert multiset(lake_rows.collect()) == expected
@@ -108,3 +106,16 @@ def test_each_message_scored_once_and_sinks_agree(spark, expected, tmp_path):
                        ["msg_partition", "msg_offset", "copy"])
     assert both.count() == len(expected)
     assert both.where(F.col("is_fake") != F.col("lake_label")).count() == 0
+
+
+def test_topic_is_replayed_in_offset_order(spark):
+    topic, seen = streams.staged_topic(spark, folder(SMALL), batches=4, files=3), []
+
+    def note(batch, _):
+        parts, files = batch.rdd.getNumPartitions(), batch.inputFiles()
+        low = batch.agg(F.min(F.struct("msg_partition", "msg_offset")), F.max(F.struct("msg_partition", "msg_offset")))
+        seen.append((parts, len(files), *low.first()))
+
+    run_available(topic.read_stream(spark), note, new_location(spark, "checkpoint"))
+    assert len(seen) == 4
+    assert all(earlier[3] <= later[2] for earlier, later in zip(seen, seen[1:]))

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidings.functions import json
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -20,7 +22,7 @@ def _col(c) -> Column:
 
 def parses_as_json(reply) -> Column:
     """Whether the reply is one well-formed JSON value; false for null."""
-    return F.coalesce(F.try_parse_json(_col(reply)).isNotNull(), F.lit(False))
+    return json.is_json(_col(reply))
 
 
 def is_json_object(reply) -> Column:

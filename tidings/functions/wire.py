@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidings.functions import json
 from tidings.schema import ARTICLE, ARTICLE_FIELDS
 
 
@@ -35,12 +36,10 @@ def utf8_text(value) -> Column:
 def decode(value, value_is_text: bool = False) -> Column:
     """Decode a message value into a struct of the five fields plus ``corrupt`` and ``raw``.
 
-    ``json_object_keys`` is null for anything that is not a JSON object
-    (arrays, ``null``, scalars, truncated or plain text), which is what marks a
-    message corrupt; ``from_json`` then reads the fields of the objects.
+    Only text that is exactly one JSON object counts (no array, ``null``,
+    scalar, truncated or plain text, and nothing after the object).
     """
     raw = _col(value) if value_is_text else utf8_text(value)
-    corrupt = raw.isNull() | F.json_object_keys(raw).isNull()
-    parsed = F.from_json(raw, ARTICLE)
-    fields = [F.when(~corrupt, parsed[n]).alias(n) for n in ARTICLE_FIELDS]
-    return F.struct(*fields, corrupt.alias("corrupt"), raw.alias("raw"))
+    parsed = json.strict(raw, ARTICLE.simpleString())
+    fields = [parsed[n].alias(n) for n in ARTICLE_FIELDS]
+    return F.struct(*fields, parsed.isNull().alias("corrupt"), raw.alias("raw"))

@@ -32,7 +32,7 @@ def pipeline(num_features: int = 1 << 16, reg: float = 0.02, max_iter: int = 25)
     bigrams = NGram(n=2, inputCol="tokens", outputCol="bigrams")
     both = SQLTransformer(statement="SELECT *, concat(tokens, bigrams) AS terms FROM __THIS__")
     tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features, binary=True)
-    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
+    idf = IDF(inputCol="tf", outputCol="features")
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, maxIter=max_iter
     )

@@ -210,10 +210,8 @@ def failed_report(spark: SparkSession, error: BaseException, as_of: datetime = D
 def safe_report(spark: SparkSession, read, as_of: datetime = DEFAULT_AS_OF, mode: str = "instant") -> DataFrame:
     """Run the audit over ``read()``; a read error gives a FAILED report instead of raising."""
     try:
-        df = read()
-        result = report(df, as_of, mode)
-        result.schema  # resolve the plan now so missing tables or columns surface here
-        return result
+        row = report(read(), as_of, mode).first()  # run it here, so that damaged files show
+        return spark.createDataFrame([row], REPORT)
     except Exception as exc:  # the report carries the failure
         return failed_report(spark, exc, as_of)
 

@@ -1,7 +1,7 @@
 """Streaming jobs over the article topic.
 
 Each job replays the landed topic (``raw_news``) as a stream: the table is
-staged once as a folder of ordered topic segments and read one segment per
+staged once as a folder in offset order and read some files per
 micro-batch with ``trigger(availableNow=True)``, so the stream processes
 everything in bounded batches and stops when caught up.  With a live broker
 the same jobs take a ``KafkaTopic`` instead.  All outputs go to fresh folders
@@ -16,21 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidings.functions import dates
 from tidings.operators import enrich
 from tidings.plans import duckdb_expr as dx
 from tidings.plans import topic as topic_plan
 from tidings.plans.scoring import STAND_IN
-from tidings.schema import ARTICLE_FIELDS, LAKE, PARTITION_COLUMNS, SERVING_COLUMNS
+from tidings.schema import ARTICLE_FIELDS, LAKE, SERVING_COLUMNS
 from tidings.session import new_location, work_root
 from tidings.sources import tables
 from tidings.streaming import enrich as stream_enrich_ops
 from tidings.streaming.enrich import ENRICHED_COLUMNS, KEY, EnrichSinks, StopRequested, run_available
-from tidings.streaming.topic import CopyCounter, TopicFolder, stage_topic, with_copy_numbers
+from tidings.streaming.topic import TopicFolder, stage_topic
 
-# The replayed topic is cut into segments of about this many records, one
-# segment per micro-batch, and at least MIN_SEGMENTS of them.
-RECORDS_PER_SEGMENT = 100_000
-MIN_SEGMENTS = 4
 KEY_FIELDS = [
     T.StructField("msg_partition", T.IntegerType()),
     T.StructField("msg_offset", T.LongType()),
@@ -38,20 +35,16 @@ KEY_FIELDS = [
 ]
 
 
-def staged_topic(spark: SparkSession, folder: str, segments: int | None = None) -> TopicFolder:
-    """The landed topic written as ordered segments under the work folder.
+def staged_topic(spark: SparkSession, folder: str, batches: int = 3, files: int = 8) -> TopicFolder:
+    """The landed topic written for replay in ``batches`` micro-batches, each read by ``files`` tasks.
 
-    Without ``segments``, the count follows the topic's size (its row count
-    comes from Parquet metadata), so micro-batches stay bounded as it grows.
+    Choose them so that a batch fits the cluster: fewer, larger batches leave
+    fewer files in the lake.
     """
     work_root(spark)
-    raw = tables.raw_news(spark, folder)
-    if segments is None:
-        records = spark.read.parquet(tables.table_path(folder, "raw_news")).count()
-        segments = max(MIN_SEGMENTS, -(-records // RECORDS_PER_SEGMENT))
     path = new_location(spark, "topic")
-    stage_topic(raw, path, segments)
-    return TopicFolder(path)
+    stage_topic(tables.raw_news(spark, folder), path, batches, files)
+    return TopicFolder(path, files)
 
 
 def _lake_schema(extra: list[T.StructField]) -> T.StructType:
@@ -72,6 +65,13 @@ def read_serving(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _served(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The serving table's rows, with the date parts that it does not store."""
+    return read_serving(spark, run.serving).select(
+        *KEY, *ARTICLE_FIELDS, "is_fake", *dates.partition_values("event_date", "UTC")
+    )
+
+
 @dataclass
 class StreamRun:
     """Locations of one enrichment stream run."""
@@ -80,7 +80,6 @@ class StreamRun:
     lake: str
     park: str
     checkpoint: str
-    seen: str
 
 
 def new_run(spark: SparkSession) -> StreamRun:
@@ -89,7 +88,6 @@ def new_run(spark: SparkSession) -> StreamRun:
         new_location(spark, "lake"),
         new_location(spark, "parked"),
         new_location(spark, "checkpoint"),
-        new_location(spark, "seen"),
     )
 
 
@@ -101,7 +99,7 @@ def stream_enrich(spark: SparkSession, folder: str, scorer=STAND_IN) -> DataFram
     """Stream the topic through decode, labelling and partitioning into both sinks; the lake read back."""
     topic = staged_topic(spark, folder)
     run = new_run(spark)
-    sinks = EnrichSinks(run.serving, run.lake, run_id="1", scorer=scorer, copies=CopyCounter(run.seen))
+    sinks = EnrichSinks(run.serving, run.lake, run_id="1", scorer=scorer)
     run_available(_enrich_stream(spark, topic), sinks, run.checkpoint)
     return read_enriched_lake(spark, run.lake).select(*ENRICHED_COLUMNS)
 
@@ -116,18 +114,16 @@ def stream_restart(spark: SparkSession, folder: str, stop_after: int = 1, scorer
     topic = staged_topic(spark, folder)
     run = new_run(spark)
     first = EnrichSinks(
-        run.serving, run.lake, run_id="1", scorer=scorer, stop_after=stop_after, copies=CopyCounter(run.seen)
+        run.serving, run.lake, run_id="1", scorer=scorer, stop_after=stop_after
     )
     try:
         run_available(_enrich_stream(spark, topic), first, run.checkpoint)
     except Exception as exc:  # the rehearsed crash surfaces as a failed query
         if StopRequested.__name__ not in str(exc):
             raise
-    again = EnrichSinks(run.serving, run.lake, run_id="1", scorer=scorer, copies=CopyCounter(run.seen))
+    again = EnrichSinks(run.serving, run.lake, run_id="1", scorer=scorer)
     run_available(_enrich_stream(spark, topic), again, run.checkpoint)
-    serving = read_serving(spark, run.serving)
-    lake_rows = read_enriched_lake(spark, run.lake).select(*KEY, *PARTITION_COLUMNS)
-    return serving.join(lake_rows, KEY, "left").select(*ENRICHED_COLUMNS)
+    return _served(spark, run)
 
 
 def stream_sink_failure(spark: SparkSession, folder: str, failing_batch: int = 1, scorer=STAND_IN) -> DataFrame:
@@ -142,18 +138,13 @@ def stream_sink_failure(spark: SparkSession, folder: str, failing_batch: int = 1
         on_error="park",
         park_path=run.park,
         fail_serving=frozenset({failing_batch}),
-        copies=CopyCounter(run.seen),
     )
     run_available(_enrich_stream(spark, topic), sinks, run.checkpoint)
-    served = read_serving(spark, run.serving).select(*KEY)
-    lake_rows = read_enriched_lake(spark, run.lake).select(*ENRICHED_COLUMNS)
-    from_serving = lake_rows.join(served, KEY, "left_semi")
-    parked_schema = _lake_schema([T.StructField("run", T.StringType()), T.StructField("batch", T.StringType())])
-    try:
-        parked = spark.read.schema(parked_schema).parquet(run.park).select(*ENRICHED_COLUMNS)
-    except Exception:  # no batch was parked
-        return from_serving
-    return from_serving.unionByName(parked)
+    served = _served(spark, run)
+    if not sinks.parked:
+        return served
+    schema = _lake_schema([T.StructField("run", T.StringType()), T.StructField("batch", T.StringType())])
+    return served.unionByName(spark.read.schema(schema).parquet(run.park).select(*ENRICHED_COLUMNS))
 
 
 def stream_replay_new_checkpoint(spark: SparkSession, folder: str, scorer=STAND_IN) -> DataFrame:
@@ -161,8 +152,7 @@ def stream_replay_new_checkpoint(spark: SparkSession, folder: str, scorer=STAND_
     topic = staged_topic(spark, folder)
     run = new_run(spark)
     for run_id in ("1", "2"):
-        seen = CopyCounter(f"{run.seen}/{run_id}")
-        sinks = EnrichSinks(run.serving, run.lake, run_id=run_id, scorer=scorer, copies=seen)
+        sinks = EnrichSinks(run.serving, run.lake, run_id=run_id, scorer=scorer)
         run_available(_enrich_stream(spark, topic), sinks, f"{run.checkpoint}/{run_id}")
     serving = read_serving(spark, run.serving)
     return serving.select(
@@ -177,11 +167,10 @@ class TaggedSink:
     path: str
     transform: object
     run_id: str = "1"
-    copies: CopyCounter | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"{self.run_id}-{batch_id:012d}"
-        out = self.transform(with_copy_numbers(batch, tag, self.copies))
+        out = self.transform(batch)
         if out.isEmpty():
             return
         tagged = out.withColumn("batch", F.lit(tag))
@@ -199,7 +188,7 @@ def stream_available_now(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the whole retained topic as a finite stream in bounded batches; the output read back."""
     topic = staged_topic(spark, folder)
     out, checkpoint = new_location(spark, "decoded"), new_location(spark, "checkpoint")
-    sink = TaggedSink(out, _decoded, copies=CopyCounter(new_location(spark, "seen")))
+    sink = TaggedSink(out, _decoded)
     run_available(_enrich_stream(spark, topic), sink, checkpoint)
     return spark.read.parquet(out).select(*DECODED_COLUMNS)
 
@@ -211,11 +200,10 @@ class QuarantineSink:
     quarantine: str
     main: str
     scorer: object
-    copies: CopyCounter | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         name = f"1-{batch_id:012d}"
-        rows = stream_enrich_ops.decode_rows(with_copy_numbers(batch, name, self.copies)).persist()
+        rows = stream_enrich_ops.decode_rows(batch).persist()
         try:
             if rows.isEmpty():
                 return
@@ -232,7 +220,7 @@ def stream_corrupt_quarantine(spark: SparkSession, folder: str, scorer=STAND_IN)
     """Divert undecodable messages to quarantine while good ones go on to labelling; the main output."""
     topic = staged_topic(spark, folder)
     q, main, checkpoint = (new_location(spark, n) for n in ("quarantine", "main", "checkpoint"))
-    sink = QuarantineSink(q, main, scorer, copies=CopyCounter(new_location(spark, "seen")))
+    sink = QuarantineSink(q, main, scorer)
     run_available(_enrich_stream(spark, topic), sink, checkpoint)
     return spark.read.parquet(main).select(*KEY, *ARTICLE_FIELDS)
 
@@ -246,7 +234,7 @@ def stream_quality_counts(spark: SparkSession, folder: str, scorer=STAND_IN) ->
     """
     topic = staged_topic(spark, folder)
     out, checkpoint = new_location(spark, "counts"), new_location(spark, "checkpoint")
-    decoded = stream_enrich_ops.decode_rows(topic.read_stream(spark).withColumn("copy", F.lit(1)))
+    decoded = stream_enrich_ops.decode_rows(topic.read_stream(spark))
     labelled = enrich.classify(decoded, scorer)
     counts = labelled.groupBy("source", "is_fake").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("corrupt")).alias("n_corrupt")

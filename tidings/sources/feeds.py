@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidings.functions import dates, text
+from tidings.functions import dates, json, text
 from tidings.sources import markup
 
 ARTICLE_KEY = ["fetch_id", "item_pos"]
@@ -90,10 +90,11 @@ def parsed_payloads(p: DataFrame, heading_tags=("h3", "h4")) -> DataFrame:
     def body_of(k: str) -> Column:
         return F.when(ok & (kind == k), F.col("body"))
 
+    posts = F.when(json.is_json(body_of("wordpress")), body_of("wordpress"))
     out = (
         p.withColumn("rss", markup.parse_rss(body_of("rss")))
         .withColumn("headings", markup.parse_listing_udf(heading_tags)(body_of("html")))
-        .withColumn("posts", F.from_json(body_of("wordpress"), "array<string>"))
+        .withColumn("posts", F.from_json(posts, "array<string>"))
     )
     none = F.lit(None).cast("string")
     rss_items = F.when(
@@ -109,7 +110,7 @@ def parsed_payloads(p: DataFrame, heading_tags=("h3", "h4")) -> DataFrame:
     n_parsed = (
         F.when(~ok, F.lit(None).cast("int"))
         .when(kind == "rss", F.when(F.col("rss.well_formed"), F.size("rss.items")))
-        .when(kind == "wordpress", F.json_array_length(body_of("wordpress")))
+        .when(kind == "wordpress", F.json_array_length(posts))
         .when(kind == "html", F.size("headings"))
     )
     return out.withColumn("items", items).withColumn("n_parsed", n_parsed.cast("int")).drop("rss", "headings", "posts")

@@ -4,8 +4,7 @@
 shared by the batch jobs and the stream: decode each message, label it with
 the scoring backend, and derive the lake partition values.
 
-``EnrichSinks`` is the ``foreachBatch`` writer.  It first numbers copies of
-replayed records (``CopyCounter``).  Each micro-batch is then persisted, so the scorer runs once per message and both sinks receive the
+``EnrichSinks`` is the ``foreachBatch`` writer.  Each micro-batch is persisted, so the scorer runs once per message and both sinks receive the
 same labels; empty batches are skipped.  Both writes are replay-safe: the
 batch is written under a ``batch`` tag (run id + batch id) with dynamic
 partition overwrite, so a batch re-executed after a crash or restart replaces
@@ -28,7 +27,6 @@ from pyspark.sql import functions as F
 from tidings.functions import dates, wire
 from tidings.operators import enrich
 from tidings.schema import ARTICLE_FIELDS, LAKE_COLUMNS, PARTITION_COLUMNS, SERVING_COLUMNS
-from tidings.streaming.topic import CopyCounter, with_copy_numbers
 
 log = logging.getLogger(__name__)
 
@@ -93,16 +91,13 @@ class EnrichSinks:
     lake_format: str = "json"
     fail_serving: frozenset = field(default_factory=frozenset)
     stop_after: int | None = None
-    copies: CopyCounter | None = None
+    parked: int = 0  # batches parked so far
 
     def tag(self, batch_id: int) -> str:
         return f"{self.run_id}-{batch_id:012d}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # The raw batch is read once: copy numbering and enrichment both scan it.
-        batch = batch.persist()
-        numbered = with_copy_numbers(batch, self.tag(batch_id), self.copies)
-        rows = enrich_rows(numbered, self.scorer, self.translator, self.zone).persist()
+        rows = enrich_rows(batch, self.scorer, self.translator, self.zone).persist()
         try:
             if rows.isEmpty():
                 return
@@ -115,7 +110,6 @@ class EnrichSinks:
             _write_tagged(lake_rows, self.lake_path, self.lake_format, [*PARTITION_COLUMNS, "batch"])
         finally:
             rows.unpersist()
-            batch.unpersist()
 
     def _serving(self, tagged: DataFrame, batch_id: int) -> None:
         out = tagged.select(*SERVING_COLUMNS, *KEY, "run", "batch")
@@ -128,6 +122,7 @@ class EnrichSinks:
                 raise
             log.error("serving write of batch %s failed, batch parked: %s", batch_id, exc)
             _write_tagged(tagged.select(*ENRICHED_COLUMNS, "run", "batch"), self.park_path, "parquet", ["batch"])
+            self.parked += 1
 
 
 def run_available(stream: DataFrame, writer, checkpoint: str, name: str | None = None) -> None:

@@ -5,15 +5,14 @@ Two sources give the same columns (``msg_partition``, ``msg_offset``,
 
 * ``KafkaTopic`` – the live broker topic (needs the Kafka connector); rate is
   bounded with ``maxOffsetsPerTrigger``.
-* ``TopicFolder`` – a folder of Parquet segments of a landed topic, read with
-  ``maxFilesPerTrigger`` so that each micro-batch is bounded.  ``stage_topic``
-  writes such a folder from a landed topic table, ordered by partition and
-  offset, to replay history through the streaming job.
+* ``TopicFolder`` – a folder of Parquet files of a landed topic, read a fixed
+  number of files at a time.  ``stage_topic`` writes such a folder from a landed
+  topic table, one micro-batch after the other in offset order, to replay
+  history through the streaming job.
 
 Rows equal in (partition, offset) are copies of one record (a replayed
-segment).  ``CopyCounter`` numbers them 1, 2, ... across micro-batches inside
-the batch writer, so every stored row keeps its own identity downstream.  A
-live Kafka topic has unique offsets and needs no counter.
+segment).  ``copy`` numbers them from 1; they are numbered when the folder is
+written.  A live Kafka topic has unique offsets, so its ``copy`` is always 1.
 """
 
 from __future__ import annotations
@@ -23,23 +22,27 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidings.operators import messages
+from tidings.sources.scratch import stored
+
 
 RAW_SCHEMA = (
     "msg_offset bigint, topic string, msg_partition int, broker_ts timestamp, msg_key binary, value binary"
 )
 RAW_COLUMNS = ["msg_partition", "msg_offset", "topic", "broker_ts", "msg_key", "value"]
+TOPIC_COLUMNS = [*RAW_COLUMNS, "copy"]
 
 
 @dataclass(frozen=True)
 class TopicFolder:
-    """A folder of Parquet topic segments, streamed one or a few files per micro-batch."""
+    """A folder of Parquet topic files, ``files_per_trigger`` of which make up a micro-batch."""
 
     path: str
-    files_per_trigger: int = 1
+    files_per_trigger: int
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        s = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", self.files_per_trigger)
-        return s.parquet(self.path).select(*RAW_COLUMNS)
+        s = spark.readStream.schema(f"{RAW_SCHEMA}, copy int").option("maxFilesPerTrigger", self.files_per_trigger)
+        return s.parquet(self.path).select(*TOPIC_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -71,75 +74,20 @@ class KafkaTopic:
             F.col("timestamp").alias("broker_ts"),
             F.col("key").alias("msg_key"),
             "value",
+            F.lit(1).alias("copy"),
         )
 
 
-def stage_topic(raw: DataFrame, path: str, segments: int) -> None:
-    """Write a landed topic table as ``segments`` Parquet files ordered by partition and offset."""
-    ordered = raw.select(*RAW_COLUMNS).repartitionByRange(segments, "msg_partition", "msg_offset")
-    ordered.sortWithinPartitions("msg_partition", "msg_offset").write.mode("errorifexists").parquet(path)
-
-
-SEEN_SCHEMA = "msg_partition int, msg_offset bigint, n bigint, batch string"
+def stage_topic(raw: DataFrame, path: str, batches: int, files: int) -> None:
+    """Write a landed topic table as ``batches`` micro-batches of ``files`` files each, in offset order.
 
-
-@dataclass(frozen=True)
-class CopyCounter:
-    """Numbers copies of a record across micro-batches with a small table of seen counts.
-
-    Inside ``foreachBatch``: the batch is folded to one row per distinct
-    record with its count; the counts seen in earlier batches are looked up
-    for the batch's records only (the lookup is bounded by the batch's offset
-    range per topic partition, which prunes the seen table's files and row
-    groups); each record then expands to copies ``prior + 1 .. prior + n``.
-    The batch's counts are written under its batch tag with dynamic partition
-    overwrite, and lookups only consider earlier tags, so a re-executed batch
-    numbers its copies exactly as the first attempt did.  Everything is a
-    native aggregate or join over batch-sized data.
+    A stream reads files in the order of their modification, so the batches
+    are written one after the other, each by ``files`` tasks.
     """
-
-    path: str
-
-    def number(self, batch: DataFrame, tag: str) -> DataFrame:
-        spark = batch.sparkSession
-        folded = batch.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-        prior = self._prior(spark, folded, tag)
-        counts = folded.select("msg_partition", "msg_offset", "n").withColumn("batch", F.lit(tag))
-        (
-            counts.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(self.path)
-        )
-        numbered = folded.join(prior, ["msg_partition", "msg_offset"], "left").withColumn(
-            "prior", F.coalesce(F.col("prior"), F.lit(0))
-        )
-        # A micro-batch is bounded, so its copies expand in place.
-        first, last = (F.col("prior") + 1).cast("int"), (F.col("prior") + F.col("n")).cast("int")
-        return numbered.withColumn("copy", F.explode(F.sequence(first, last))).select(*RAW_COLUMNS, "copy")
-
-    def _prior(self, spark, folded: DataFrame, tag: str) -> DataFrame:
-        empty = spark.createDataFrame([], "msg_partition int, msg_offset bigint, prior bigint")
-        try:
-            seen = spark.read.schema(SEEN_SCHEMA).parquet(self.path)
-        except Exception:  # nothing written yet
-            return empty
-        # The offset range of each topic partition in this batch: one small row per partition.
-        bounds = folded.groupBy("msg_partition").agg(
-            F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi")
-        ).collect()
-        if not bounds:
-            return empty
-        cond = None
-        for b in bounds:
-            c = (F.col("msg_partition") == b.msg_partition) & F.col("msg_offset").between(b.lo, b.hi)
-            cond = c if cond is None else cond | c
-        earlier = seen.where((F.col("batch") < F.lit(tag)) & cond)
-        return earlier.groupBy("msg_partition", "msg_offset").agg(F.sum("n").alias("prior"))
-
-
-def with_copy_numbers(batch: DataFrame, tag: str, copies: CopyCounter | None) -> DataFrame:
-    """The batch with ``copy``: numbered by ``copies``, or 1 when offsets are unique."""
-    if copies is None:
-        return batch.withColumn("copy", F.lit(1))
-    return copies.number(batch, tag)
+    folded = raw.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("n_copies"))
+    numbered = messages.expand_copies(folded).select(*TOPIC_COLUMNS)
+    ordered = numbered.repartitionByRange(batches, "msg_partition", "msg_offset")
+    parts = stored(ordered.withColumn("batch", F.spark_partition_id()), "topic-parts")
+    for batch in range(batches):
+        part = parts.where(F.col("batch") == batch).drop("batch")
+        part.repartition(files).write.mode("append").parquet(path)
