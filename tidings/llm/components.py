@@ -8,17 +8,24 @@ from pyspark.sql import functions as F
 from tidings.sources.scratch import stored
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every larger end has one edge and is no other edge's smaller end."""
+    ends = edges.select("hi", F.lit(1).alias("above")).union(edges.select("lo", F.lit(0)))
+    nodes = ends.groupBy("hi").agg(F.sum("above").alias("above"), F.count("*").alias("all"))
+    return nodes.where("above > 1 or above = 1 and all > 1").isEmpty()
+
+
 def components(edges: DataFrame, first: str = "a", second: str = "b") -> DataFrame:
     """Each ``node`` of ``edges`` with its ``root``, the smallest node it is connected with.
 
-    Alternates two steps until nothing changes.  In the first every node hands
+    Alternates two steps until only stars are left.  In the first every node hands
     its larger neighbours to its smallest one, in the second its smaller ones.
     The graph turns into stars around the roots within a few rounds, and never
     grows.  Each round is stored, so a lost executor costs one round at most.
     """
     edges = edges.select(F.greatest(first, second).alias("hi"), F.least(first, second).alias("lo")).where("hi <> lo")
-    edges, seen = stored(edges.distinct(), "edges"), None
-    while True:
+    edges = stored(edges.distinct(), "edges")
+    while not _are_stars(edges):
         both = edges.union(edges.select("lo", "hi")).toDF("node", "other")
         nearest = both.groupBy("node").agg(F.min("other").alias("least"))
         large = (
@@ -32,9 +39,5 @@ def components(edges: DataFrame, first: str = "a", second: str = "b") -> DataFra
             F.explode(F.array(F.struct("hi", "least"), F.struct(F.col("lo").alias("hi"), "least"))).alias("edge")
         )
         edges = stored(small.select("edge.hi", F.col("edge.least").alias("lo")).where("hi <> lo").distinct(), "edges")
-        state = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first())
-        if state == seen:
-            break
-        seen = state
     roots = edges.select(F.col("lo").alias("node"), F.col("lo").alias("root")).distinct()
     return edges.select(F.col("hi").alias("node"), F.col("lo").alias("root")).union(roots)
