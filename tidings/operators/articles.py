@@ -166,3 +166,33 @@ def recollection_by_source(df: DataFrame) -> DataFrame:
     return g.withColumn("n_repeats", F.col("n_rows") - F.col("n_articles")).withColumn(
         "repeat_share", F.col("n_repeats") / F.col("n_rows")
     )
+
+
+def label_flip_history(df: DataFrame) -> DataFrame:
+    """Per article stored several times, its runs of equal labels in row order.
+
+    Rows of an article are sorted, which spills to disk if need be; only the
+    rows where a run starts are then gathered.
+    """
+    rows = Window.partitionBy(*ARTICLE_FIELDS).orderBy("row_id", "is_fake")
+    place = F.row_number().over(rows)
+    starts = (place == 1) | ~F.lag("is_fake").over(rows).eqNullSafe(F.col("is_fake"))
+    start = F.when(F.col("_starts"), F.struct(F.col("_place").cast("long").alias("place"), "row_id", "is_fake"))
+    found = (
+        df.withColumns({"_place": place, "_starts": starts})
+        .groupBy(*ARTICLE_FIELDS)
+        .agg(F.count("*").alias("n_rows"), F.sort_array(F.collect_list(start)).alias("runs"))
+        .where("n_rows > 1")
+    )
+
+    def next_start(i: Column) -> Column:
+        return F.coalesce(F.get("runs", i + 1)["place"], F.col("n_rows") + 1)
+
+    return found.select(
+        *ARTICLE_FIELDS,
+        "n_rows",
+        (F.size("runs") - 1).cast("long").alias("n_flips"),
+        F.transform("runs", lambda run: run["is_fake"]).alias("labels"),
+        F.transform("runs", lambda run, i: next_start(i) - run["place"]).alias("run_rows"),
+        F.transform("runs", lambda run: run["row_id"]).alias("from_row_ids"),
+    )

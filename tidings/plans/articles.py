@@ -118,6 +118,25 @@ WHERE (n_true > 0)::INT + (n_false > 0)::INT + (n_null > 0)::INT > 1
 """
 
 
+def label_flip_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How the label of each article stored several times changed from row to row."""
+    return articles.label_flip_history(tables.news_articles(spark, folder))
+
+
+LABEL_FLIP_HISTORY_SQL = f"""
+WITH placed AS (
+  SELECT *, row_number() OVER w AS place, count(*) OVER (PARTITION BY {FIELDS}) AS n_rows,
+         row_number() OVER w = 1 OR lag(is_fake) OVER w IS DISTINCT FROM is_fake AS starts
+  FROM news_articles WINDOW w AS (PARTITION BY {FIELDS} ORDER BY row_id, is_fake NULLS FIRST)),
+runs AS (
+  SELECT *, lead(place, 1, n_rows + 1) OVER (PARTITION BY {FIELDS} ORDER BY place) - place AS run_rows
+  FROM placed WHERE starts AND n_rows > 1)
+SELECT {FIELDS}, any_value(n_rows) AS n_rows, count(*) - 1 AS n_flips, list(is_fake ORDER BY place) AS labels,
+       list(run_rows ORDER BY place) AS run_rows, list(row_id ORDER BY place) AS from_row_ids
+FROM runs GROUP BY {FIELDS}
+"""
+
+
 def source_freshness(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Per source: rows, newest event instant and hours since it at ``as_of``."""
     return articles.source_freshness(tables.news_articles(spark, folder), as_of)
