@@ -101,7 +101,7 @@ def _split(length: int, groups: int, id_col: str, text_col: str):
             yield dealt(
                 doc[first] % groups, doc=doc[first], start=start[first].astype(np.int32),
                 count=count.astype(np.int32), key=np.zeros(len(first), "V0"), code=np.zeros(len(first), "V0"),
-            )  # fmt: settled records carry no hashes
+            )  # settled records carry no hashes
         left = np.flatnonzero(~later)
         doc, start, key, code = doc[left], start[left], key[left], code[left]
         first, count = _runs(doc, start, key)
