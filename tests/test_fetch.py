@@ -5,8 +5,10 @@ The feeds, URLs and bodies are made up for the test.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
+from tidings.plans.feeds import fetch_feeds
 from tidings.sources import feeds as fx
 from tidings.sources.fetch import fetch
 
@@ -41,3 +43,19 @@ def test_fetch_then_collect(spark):
     )
     outcomes = {r.fetch_id: r.reason for r in fx.fetch_outcomes(fx.payloads(registry, with_ids)).collect()}
     assert outcomes == {1: None, 2: "no_items", 3: "fetch_error"}
+
+
+class ChangingTransport:
+    """Answers every request with a new body."""
+
+    def get(self, url):
+        return 200, uuid.uuid4().hex, None
+
+
+def test_payloads_are_stored(spark, tmp_path):
+    registry = "feed_id long, source string, url string, kind string, item_limit int"
+    rows = [(1, "R", "https://r.example/feed", "rss", 30), (2, "H", "https://h.example/", "html", 20)]
+    spark.createDataFrame(rows, registry).write.parquet(str(tmp_path / "feeds.parquet"))
+    fetched = fetch_feeds(spark, str(tmp_path), ChangingTransport())
+    first = sorted(r.body for r in fetched.collect())
+    assert len(first) == 2 and first == sorted(r.body for r in fetched.collect())

@@ -6,10 +6,14 @@ Replies, texts and services here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import io
 import json
+import os
 import threading
+import uuid
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tidings.functions.verdict import verdict
@@ -94,6 +98,54 @@ def test_remote_scorer_matches_native_and_scores_each_text_once(spark):
     assert len(remote) == 60 and distinct_texts < 60
 
 
+class RecordingService:
+    """Scores and translates, leaving one file per call that names its task."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def _record(self):
+        with open(f"{self.folder}/{TaskContext.get().partitionId()}-{uuid.uuid4().hex}", "w"):
+            pass
+
+    def call(self, text):
+        self._record()
+        return backends.Reply(200, '{"label": "REAL"}', None)
+
+    def translate(self, text):
+        if text.endswith("None"):
+            raise OSError("made up for the test")
+        return text.upper()
+
+
+def test_remote_calls_are_spread_and_made_once_per_text(spark, tmp_path):
+    df = _articles(spark)
+    texts = df.select("title", "summary").distinct().count()
+    assert len(enrich.classify(df, RecordingService(str(tmp_path))).collect()) == 60
+    calls = [name.split("-")[0] for name in os.listdir(tmp_path)]
+    assert len(calls) == texts and len(set(calls)) > 1
+
+
+def test_remote_translation_keeps_failed_texts(spark, tmp_path):
+    df = spark.createDataFrame([("a b",), ("a. None",), ("a b",)], "t string")
+    out = enrich.translate(df, "t", RecordingService(str(tmp_path))).collect()
+    assert sorted((r.text_en, r.translation_failed) for r in out) == [("A B", False), ("A B", False), ("a. None", True)]
+
+
+def test_remote_backend_refuses_a_stream(spark):
+    stream = spark.readStream.format("rate").load().selectExpr("'t' AS title", "'s' AS summary")
+    with pytest.raises(ValueError, match="foreachBatch"):
+        enrich.classify(stream, CountingScorer())
+
+
+def test_http_translator(monkeypatch):
+    def answer(request, timeout):
+        return io.BytesIO(json.dumps({"translatedText": json.loads(request.data)["q"][::-1]}).encode())
+
+    monkeypatch.setattr(backends.urllib.request, "urlopen", answer)
+    assert backends.HttpTranslator("https://translate.example/translate").translate("abc") == "cba"
+
+
 def test_retry_after_failure():
     client = CountingScorer(fail_first=True)
     reply = backends.RetryPolicy(attempts=2, wait=0.0).run(client, "some text")

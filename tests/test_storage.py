@@ -64,8 +64,8 @@ def test_report_replaces_previous(spark, tmp_path):
     storage.write_report(storage.quality.report(first.limit(1)), path)
     back = storage.read_report(spark, path).collect()
     assert len(back) == 1 and back[0].total_records == 1
-    files = [f for f in os.listdir(path) if f.endswith(".json")]
-    assert len(files) == 1
+    newest = max(os.listdir(path))
+    assert len([f for f in os.listdir(os.path.join(path, newest)) if f.endswith(".json")]) == 1
 
 
 def test_reconcile_counts_differences(spark):

@@ -61,6 +61,26 @@ class IdentityTranslator:
         return text, F.lit(False)
 
 
+@dataclass(frozen=True)
+class HttpTranslator:
+    """Client of a LibreTranslate service: ``POST url`` with the text, its language detected by the service.
+
+    A failed request raises, so that the caller keeps the original text.
+    """
+
+    url: str
+    target: str = "en"
+    timeout: float = 15.0
+    headers: tuple = ()
+
+    def translate(self, text: str) -> str:
+        data = json.dumps({"q": text, "source": "auto", "target": self.target, "format": "text"}).encode("utf-8")
+        headers = {"Content-Type": "application/json", **dict(self.headers)}
+        req = urllib.request.Request(self.url, data=data, headers=headers, method="POST")
+        with urllib.request.urlopen(req, timeout=self.timeout) as resp:
+            return json.loads(resp.read())["translatedText"]
+
+
 # ------------------------------------------------------------------- scorers
 
 

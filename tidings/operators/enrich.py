@@ -1,7 +1,7 @@
 """Labelling articles: model input, translation, scoring and verdict.
 
 ``classify`` adds ``is_fake`` (never null) and ``score_status`` (``ok`` or
-``failed``) to any DataFrame of articles, batch or streaming:
+``failed``) to any DataFrame of articles (a streaming one takes native backends only):
 
 1. build the model input natively (``title. summary``, nulls as ``None``);
 2. translate it, keeping the original text when translation fails;
@@ -20,6 +20,8 @@ None`` input of corrupt messages) across tasks.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,15 +37,25 @@ def _key(c: Column) -> Column:
 
 
 def _remote_map(df: DataFrame, text_col: str, fn, out_schema: str, parallelism: int | None) -> DataFrame:
-    """Apply a Python backend to each distinct text of ``df[text_col]``; returns (text_key, ...)."""
+    """Apply a Python backend to each distinct text of ``df[text_col]``; returns (text_key, ...).
+
+    The texts are dealt to ``parallelism`` tasks, by default as many as the
+    session has shuffle partitions: calls are slow, however small the texts.
+    """
+    if df.isStreaming:
+        raise ValueError("a remote backend needs whole batches: label the batches of a stream inside foreachBatch")
     distinct = df.select(_key(F.col(text_col)).alias("text_key"), F.col(text_col).alias("text")).distinct()
-    if parallelism:
-        distinct = distinct.repartition(parallelism, "text_key")
-    return distinct.mapInPandas(fn, out_schema)
+    tasks = parallelism or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return distinct.repartition(tasks, "text_key").mapInPandas(fn, out_schema)
 
 
 def translate(
-    df: DataFrame, text_col: str, translator, out: str = "text_en", parallelism: int | None = None
+    df: DataFrame,
+    text_col: str,
+    translator,
+    out: str = "text_en",
+    parallelism: int | None = None,
+    concurrency: int = 4,
 ) -> DataFrame:
     """Add ``out`` (translation, or the original on failure) and ``translation_failed``."""
     if backends.is_native(translator):
@@ -52,15 +64,16 @@ def translate(
             out, F.coalesce(translated, F.col(text_col))
         )
 
+    def attempt(text: str) -> str | None:
+        try:
+            return translator.translate(text)
+        except Exception:  # a failed translation keeps the original text
+            return None
+
     def run(batches):
-        for pdf in batches:
-            results = []
-            for t in pdf["text"]:
-                try:
-                    results.append(translator.translate(t))
-                except Exception:  # a failed translation keeps the original text
-                    results.append(None)
-            yield pd.DataFrame({"text_key": pdf["text_key"], "translated": results})
+        with ThreadPoolExecutor(max_workers=concurrency) as pool:
+            for pdf in batches:
+                yield pd.DataFrame({"text_key": pdf["text_key"], "translated": list(pool.map(attempt, pdf["text"]))})
 
     done = _remote_map(df, text_col, run, "text_key binary, translated string", parallelism)
     joined = df.withColumn("text_key", _key(F.col(text_col))).join(done, "text_key", "left")
@@ -123,7 +136,7 @@ def classify(
     work = df.drop("is_fake").withColumn("model_input", textf.model_input())
     text_col = "model_input"
     if translator is not None:
-        work = translate(work, "model_input", translator, out="text_en", parallelism=parallelism)
+        work = translate(work, "model_input", translator, out="text_en", parallelism=parallelism, concurrency=concurrency)
         text_col = "text_en"
     out = score(work, text_col, scorer, policy, concurrency, parallelism)
     if keep:

@@ -10,6 +10,7 @@ from tidings.operators import backends, enrich, replies
 from tidings.plans import duckdb_expr as dx
 from tidings.session import work_root
 from tidings.sources import tables
+from tidings.sources.scratch import stored
 
 # Offline stand-ins used by the named jobs: the scorer labels by the MD5 of
 # the model input, the outage variant fails every attempt when it starts with 'f'.
@@ -148,9 +149,9 @@ def merge_labels(base: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def merge_rescored_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """The serving table after upserting the labels that re-scoring recovered."""
+    """The serving table with the labels that re-scoring recovered, stored as the table's next version."""
     ok = rescore_outages(spark, folder).where(F.col("score_status") == "ok")
-    return merge_labels(tables.news_articles(spark, folder), ok)
+    return stored(merge_labels(tables.news_articles(spark, folder), ok), "relabelled-articles")
 
 
 MERGE_RESCORED_LABELS_SQL = f"""

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import time
 import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidings.functions import dates
 from tidings.operators import enrich, quality
@@ -141,18 +143,23 @@ SERVING_SNAPSHOT_SQL = "SELECT * FROM news_articles"
 
 
 def write_report(report: DataFrame, path: str) -> None:
-    """Persist a report row as one JSON document, replacing the previous report."""
-    report.coalesce(1).write.mode("overwrite").json(path)
+    """Store a report row as one JSON document that replaces the previous one for readers of ``path``.
+
+    Each document has its own folder, named for the time of writing; nothing is deleted.
+    """
+    report.coalesce(1).write.mode("errorifexists").json(f"{path}/written={time.time_ns()}")
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(quality.REPORT).json(path)
+    """The newest report under ``path``."""
+    reports = spark.read.schema(T.StructType([*quality.REPORT.fields, T.StructField("written", T.LongType())])).json(path)
+    newest = reports.agg(F.max("written")).scalar()
+    return reports.where(F.col("written") == newest).drop("written")
 
 
 def write_quality_report(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Audit the serving table, store the report as one JSON document and read it back."""
-    work_root(spark)
-    target = path or new_location(spark, "quality_report")
+    target = path or f"{work_root(spark).rstrip('/')}/quality_report"
     write_report(quality.safe_report(spark, lambda: tables.news_articles(spark, folder)), target)
     return read_report(spark, target)
 
