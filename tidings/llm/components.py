@@ -15,27 +15,35 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.where("above > 1 or above = 1 and all > 1").isEmpty()
 
 
+def _least(edges: DataFrame, node: str, other: str) -> DataFrame:
+    """The smallest neighbour of every node.
+
+    It is stored, since Spark splits a hot node's edges over tasks only in a
+    join of plain tables, not in one that still aggregates a side.
+    """
+    return stored(edges.groupBy(node).agg(F.min(other).alias("least")), "smallest-neighbours")
+
+
 def components(edges: DataFrame, first: str = "a", second: str = "b") -> DataFrame:
     """Each ``node`` of ``edges`` with its ``root``, the smallest node it is connected with.
 
     Alternates two steps until only stars are left.  In the first every node hands
     its larger neighbours to its smallest one, in the second its smaller ones.
     The graph turns into stars around the roots within a few rounds, and never
-    grows.  Each round is stored, so a lost executor costs one round at most.
+    grows.  Each step is stored, so a lost executor costs one step at most.
     """
     edges = edges.select(F.greatest(first, second).alias("hi"), F.least(first, second).alias("lo")).where("hi <> lo")
     edges = stored(edges.distinct(), "edges")
     while not _are_stars(edges):
         both = edges.union(edges.select("lo", "hi")).toDF("node", "other")
-        nearest = both.groupBy("node").agg(F.min("other").alias("least"))
         large = (
-            both.join(nearest, "node")
+            both.join(_least(both, "node", "other"), "node")
             .where("other > node")
             .select(F.col("other").alias("hi"), F.least("node", "least").alias("lo"))
             .distinct()
         )
-        nearest = large.groupBy("hi").agg(F.min("lo").alias("least"))
-        small = large.join(nearest, "hi").select(
+        large = stored(large, "larger-neighbours")
+        small = large.join(_least(large, "hi", "lo"), "hi").select(
             F.explode(F.array(F.struct("hi", "least"), F.struct(F.col("lo").alias("hi"), "least"))).alias("edge")
         )
         edges = stored(small.select("edge.hi", F.col("edge.least").alias("lo")).where("hi <> lo").distinct(), "edges")
