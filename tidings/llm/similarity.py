@@ -281,14 +281,17 @@ def similar_documents(
     lows = F.lit(bands.lows.tolist())
     band = F.size(F.filter(lows, lambda low: low <= F.col("size"))) - 1
     rises = 100 * F.col("size") >= percent * F.get(lows, F.col("band") + 1)
-    placed = (
+    # Stored, as are the sides: only a join of plain tables splits a hot group over tasks.
+    placed = stored(
         candidates.join(members.where("id = class").select(F.col("id").alias("node"), "size"), "node")
         .withColumn("band", band)
-        .withColumn("band", F.explode(F.when(rises, F.array("band", F.col("band") + 1)).otherwise(F.array("band"))))
+        .withColumn("band", F.explode(F.when(rises, F.array("band", F.col("band") + 1)).otherwise(F.array("band")))),
+        "placed-sets",
     )
     sides = placed.groupBy("root", "band").agg(F.ceil(F.sum("size") / TILE).alias("sides"), F.count("*").alias("sets"))
+    sides = stored(sides.where("sets > 1"), "sides")
     tiles = (
-        placed.join(sides.where("sets > 1"), ["root", "band"])
+        placed.join(sides, ["root", "band"])
         .withColumn("side", F.pmod(F.xxhash64("node"), F.col("sides")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1)))
         .select(
