@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import uuid
+from importlib.resources import files
 
 from tidings.llm import archive, chat, extraction, licences, urls
 
@@ -103,3 +104,28 @@ def test_licences(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r.licence for r in licences.identify(df, licences.known_licences(spark)).collect()}
     assert got == {1: "MIT", 2: None, 3: "MIT", 4: None, 5: None}
+
+
+def test_whole_licence_texts(spark):
+    """One document per licence, opening like the published text, with a holder of its own."""
+    rows = []
+    for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-3-Clause", "CC0-1.0"):
+        rows.append((name, files("tidings.llm").joinpath("licence_texts", f"{name}.txt").read_text("utf-8")))
+    bsd = """BSD 2-Clause License
+
+Copyright (c) 2020, Somebody
+
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+%s
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+    third = "\n3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.\n"
+    rows += [("BSD-2-Clause", bsd % ""), ("BSD-3-Clause", (bsd % third).replace("2-Clause", "3-Clause"))]
+    rows += [("Apache-2.0", rows[0][1].split("APPENDIX:")[0]), ("MIT", "MIT License\n\nCopyright (c) 2020 Somebody\n\n" + licences.TEXTS["MIT"])]
+    df = spark.createDataFrame(rows, "name string, text string")
+    got = licences.identify(df, licences.known_licences(spark)).select("name", "licence").collect()
+    assert len(got) == len(rows) and all(r.licence == r.name for r in got), got

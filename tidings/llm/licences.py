@@ -2,11 +2,15 @@
 
 A text is brought to one canonical form, without letter case, punctuation,
 copyright lines and variant spellings, and its SHA-256 digest is looked up
-among those of known texts with a hash join.  Only whole texts match.
+among those of known texts with a hash join.  Only whole texts match.  The
+longer licences lie as files in ``licence_texts``, named after the licence.
 """
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +53,26 @@ TEXTS = {
     "ISC": f"{_PERMISSION}, provided that the above copyright notice and this permission notice appear in all copies. {_SOFTWARE_AS_IS}",
     "0BSD": f"{_PERMISSION}. {_SOFTWARE_AS_IS}",
 }
+#: Titles that often stand above licences whose text has none.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License"],
+}
+#: What the licences of the University of California say of their holder, and what others say instead.
+HOLDERS = {
+    "name of the University": "name of the copyright holder",
+    "BY THE REGENTS AND": "BY THE COPYRIGHT HOLDERS AND",
+    "THE REGENTS OR": "THE COPYRIGHT HOLDER OR",
+}
+#: Where the advice on using a licence begins, which many copies leave out.
+ADVICE = re.compile(r"^\s*(?:APPENDIX: )?How to apply (?:these terms to your new|the apache license)", re.I | re.M)
+#: A line that goes on in the next; copyright lines stand by themselves.
+WRAPPED = re.compile(
+    r"^((?![ \t]*(?:copyright \(c\)|all rights)).*\S)[ \t]*\n(?![ \t]*(?:copyright \(c\)|all rights|\n))[ \t]*", re.I | re.M
+)
 #: Names by which notices refer to licences.
 NAMES = {
     "MIT": ["the MIT License"],
@@ -80,9 +104,26 @@ def canonical(text: Column) -> Column:
     return F.trim(spelt)
 
 
+def whole_texts() -> list[tuple[str, str]]:
+    """Names and texts of all whole licences, each in the forms in which it is usually copied."""
+    texts = [*TEXTS.items()]
+    for file in sorted(files("tidings.llm").joinpath("licence_texts").iterdir(), key=lambda file: file.name):
+        texts.append((file.name.removesuffix(".txt"), file.read_text("utf-8")))
+    regents = dict(texts)["BSD-3-Clause"]
+    holders = regents
+    for special, general in HOLDERS.items():
+        holders = holders.replace(special, general)
+    texts.append(("BSD-3-Clause", holders))
+    texts += [("BSD-2-Clause", re.sub(r"(?s)\n3\. .*?\n\n", "\n\n", text)) for text in (regents, holders)]
+    texts += [(name, text[: advice.start()]) for name, text in texts if (advice := ADVICE.search(text))]
+    # Lines that happen to begin with "copyright" are left out, so paragraphs without line breaks differ.
+    texts += [(name, WRAPPED.sub(r"\1 ", text)) for name, text in texts]
+    return texts + [(name, f"{title}\n\n{text}") for name, text in texts for title in TITLES.get(name, [])]
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``licence`` and ``text`` of the licences and notices in this module."""
-    rows = [*TEXTS.items()]
+    """``licence`` and ``text`` of the licences and notices that this module knows."""
+    rows = whole_texts()
     rows += [(key, form.format(name)) for key, names in NAMES.items() for name in names for form in NOTICES]
     return spark.createDataFrame(rows, "licence string, text string")
 
