@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm import decontamination, packing, quality, repeats, similarity
+from tidings.llm.rows import numbered
 from tidings.sources.scratch import stored
 from tidings.sources.tables import table_path
 
@@ -32,10 +33,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near copies."""
-    groups = similarity.similar_documents(docs)
-    copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(stored(copies, "near-copies"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row, the first by id, of each group of near copies, whether or not the rows have ids of their own."""
+    rows = numbered(docs, "doc_id", "text", "_row")
+    groups = similarity.similar_documents(rows, "_row")
+    copies = groups.where("component_id <> _row").select("_row")
+    return rows.join(stored(copies, "near-copies"), "_row", "left_anti").select(*docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

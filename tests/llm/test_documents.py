@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidings.llm import decontamination, packing, quality, repeats, similarity
 
 SCHEMA = "doc_id long, text string, source string, n_words string"
@@ -59,11 +60,19 @@ def test_repeated_passages(docs, texts):
     assert got[next(k for k, t in texts.items() if t is None)].text is None
 
 
-def test_rows_without_a_unique_id_stay_whole(spark):
-    text = " ".join(f"w{i}" for i in range(40))
-    rows = [(1, text), (2, text), (2, text), (None, text), (3, text)]
+def test_repeats_in_rows_without_a_unique_id(spark):
+    text, other = (" ".join(f"{letter}{i}" for i in range(40)) for letter in "wv")
+    rows = [(1, text), (2, text), (2, text), (2, other), (None, text), (None, other), (3, text)]
     got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted((r.doc_id or 0, r.n_removed) for r in got) == [(0, 0), (1, 0), (2, 0), (2, 0), (3, 40)]
+    assert sorted((r.doc_id or 0, r.n_removed) for r in got) == [(0, 40), (0, 40), (1, 0), (2, 0), (2, 40), (2, 40), (3, 40)]
+
+
+def test_one_row_is_left_of_near_copies(spark):
+    """Rows that share an id or have none are dropped as copies, and a clean text is not lost with a copy of its id."""
+    text, other, third = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "wvu")
+    rows = [(1, text), (1, text), (2, text), (2, other), (None, text), (None, third), (None, third)]
+    left = corpus_pipeline.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, third), (1, text), (2, other)]
 
 
 @pytest.mark.parametrize(("length", "percent"), [(5, 80), (2, 60)])

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidings.llm.arrow import batch_with, buckets, dealt, schema_with, slices
+from tidings.llm.rows import numbered
 from tidings.llm.words import NOT_BLANK, Hasher, Words, mix
 
 #: Words of the phrase that ends a prefix.
@@ -184,24 +185,23 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     White space around removed words stays.  New columns, which replace those
     of the same name: ``n_words`` and ``n_removed``.  Ids are whole numbers.
-    Documents without an id, and those that share theirs with another row, are
-    returned whole, since ranges could not be told apart; a null text stays
-    null and has no words.
+    Every row is a document of its own: rows that share an id are judged one
+    after the other, and those without an id after all others.  A null text
+    stays null and has no words.
     """
+    rows = numbered(docs, id_col, text_col, "_row")
     spans = (
-        repeated_spans(docs, id_col, text_col, length)
+        repeated_spans(rows, "_row", text_col, length)
         .groupBy(F.col("doc").alias("_doc"))
         .agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
     )
-    shared = docs.groupBy(F.col(id_col).cast("long").alias("_doc")).count().where("count > 1").select("_doc")
-    spans = spans.join(shared, "_doc", "left_anti")
     schema = schema_with(
         docs.schema,
         T.StructField(text_col, T.StringType()),
         T.StructField("n_words", T.LongType()),
         T.StructField("n_removed", T.LongType()),
     )
-    joined = docs.join(spans, F.col(id_col).cast("long") == F.col("_doc"), "left").drop("_doc")
+    joined = rows.join(spans, F.col("_row") == F.col("_doc"), "left").drop("_row", "_doc")
     cut = joined.mapInArrow(_cut(text_col), schema)
     added = [c for c in ("n_words", "n_removed")]
     return cut.select(*(c for c in docs.columns if c.lower() not in added), *added)
