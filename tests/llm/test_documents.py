@@ -67,6 +67,13 @@ def test_repeats_in_rows_without_a_unique_id(spark):
     assert sorted((r.doc_id or 0, r.n_removed) for r in got) == [(0, 40), (0, 40), (1, 0), (2, 0), (2, 40), (2, 40), (3, 40)]
 
 
+def test_passages_with_similar_hashes_differ(spark):
+    """The hashes of these two passages agree in their low 40 bits, and so does the phrase that both are grouped by."""
+    common = " ".join(f"w{i}" for i in range(19))
+    one, two = (spark.createDataFrame([(i, f"{common} {last}")], "doc_id long, text string") for i, last in enumerate(["n757655", "n1770811"]))
+    assert [r.n_removed for r in repeats.remove_repeats(one.union(two)).collect()] == [0, 0]
+
+
 def test_one_row_is_left_of_near_copies(spark):
     """Rows that share an id or have none are dropped as copies, and a clean text is not lost with a copy of its id."""
     text, other, third = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "wvu")

@@ -110,9 +110,7 @@ def _split(length: int, groups: int, id_col: str, text_col: str):
         records = dealt(
             group, doc=doc[first], start=start[first].astype(np.int32), count=count.astype(np.int32), key=key[first]
         )
-        # Five bytes of each hash tell apart the suffixes that share a prefix.
-        short = np.ascontiguousarray(code).view(np.uint8).reshape(-1, 8)[:, :5]
-        codes = dealt(np.repeat(group, count), code=np.ascontiguousarray(short).view("V5").ravel())
+        codes = dealt(np.repeat(group, count), code=code)
         yield records.append_column("code", codes.column("code"))
 
     return run
@@ -149,11 +147,9 @@ def _meet(length: int):
             if not hashed:
                 yield spans(doc, start, count)
                 continue
-            short = np.zeros((len(code) // 5, 8), np.uint8)
-            short[:, :5] = np.frombuffer(code, np.uint8).reshape(-1, 5)
             run_of = np.repeat(np.arange(len(count)), count)
             within = np.arange(len(run_of)) - np.repeat(np.cumsum(count) - count, count)
-            full = mix(short.view(np.uint64).ravel() ^ mix(np.frombuffer(key, np.uint64))[run_of])
+            full = mix(np.frombuffer(code, np.uint64) ^ mix(np.frombuffer(key, np.uint64))[run_of])
             doc, start = doc[run_of], start[run_of] + within
             later = np.flatnonzero(_later(full, doc, start))
             if len(later):
