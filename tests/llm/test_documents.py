@@ -74,6 +74,23 @@ def test_passages_with_similar_hashes_differ(spark):
     assert [r.n_removed for r in repeats.remove_repeats(one.union(two)).collect()] == [0, 0]
 
 
+def test_suffixes_around_a_common_phrase_are_split(spark, monkeypatch):
+    """One phrase stands in every text between words of its own; a few texts repeat others."""
+    monkeypatch.setattr(repeats, "COMMON", 500)
+    monkeypatch.setattr(repeats, "GROUP", 100)
+    common = " ".join(f"c{i}" for i in range(19))
+    texts = [" ".join([*(f"a{k}x{i}" for i in range(6)), common, *(f"b{k}x{i}" for i in range(6))]) for k in range(600)]
+    df = spark.createDataFrame(list(enumerate(texts + texts[:5])), "doc_id long, text string").repartition(2)
+    groups, hot = repeats._plan(df, 20, "text")
+    assert groups > 32 and len(hot)
+    held = Counter()
+    records = df.mapInArrow(repeats._split(20, groups, hot, "doc_id", "text"), "bucket int, doc binary, start binary, count binary, key binary, code binary")
+    for row in records.collect():
+        held[row.bucket] += len(row.code) // 8
+    assert max(held.values()) < 0.05 * sum(held.values())
+    assert {r.doc_id for r in repeats.remove_repeats(df).collect() if r.n_removed} == set(range(600, 605))
+
+
 def test_one_row_is_left_of_near_copies(spark):
     """Rows that share an id or have none are dropped as copies, and a clean text is not lost with a copy of its id."""
     text, other, third = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "wvu")

@@ -8,6 +8,8 @@ branches, suffixes that share at least ``length`` words, are the repeats.
   the smallest hash) within its first ``length`` words, so its length varies.
   Neighbouring suffixes mostly end their prefix at the same phrase and travel
   together, as one record.
+* Phrases are counted first.  Suffixes around one too common for a group are
+  split further, by their own hash, and there are as many groups as it takes.
 * Only the first ``length`` words of a suffix matter, so each is represented
   by their hash, and a group's tree by its sorted hashes: equal neighbours hang
   from one deep node.
@@ -35,6 +37,12 @@ from tidings.llm.words import NOT_BLANK, Hasher, Words, mix
 
 #: Words of the phrase that ends a prefix.
 PHRASE = 6
+#: Different suffixes that a group should hold at most, on average.
+GROUP = 1 << 21
+#: A phrase that ends the prefix of more suffixes than this is split over groups.
+COMMON = 1 << 20
+#: A phrase is counted where a task's share of text has so many such suffixes; rarer ones hardly fill a group.
+COUNTED = 64
 #: Text whose repeats a task settles by itself before it passes suffixes on.
 SHARD_BYTES = 1 << 22
 
@@ -72,7 +80,52 @@ def _runs(doc: np.ndarray, start: np.ndarray, *same: np.ndarray) -> tuple[np.nda
     return first, np.diff(first, append=len(doc))
 
 
-def _split(length: int, groups: int, id_col: str, text_col: str):
+def _suffixes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of every suffix its hash, the word it starts at and the phrase that ends its prefix."""
+    code, at = words.windows(length)
+    if not len(code):
+        return code, at, code
+    phrase = min(PHRASE, length)
+    phrases = np.full(len(words.hash), np.iinfo(np.uint64).max)
+    value, place = words.windows(phrase)
+    phrases[place] = value
+    return code, at, _smallest(phrases, length - phrase + 1)[at]
+
+
+def _counts(length: int, counted: int, text_col: str):
+    """How many different suffixes there are in all (no phrase) and around each frequent phrase."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
+        for batch in batches:
+            column = batch.column(text_col)
+            for low, high in slices(column, SHARD_BYTES):
+                code, _, key = _suffixes(Words(column.slice(low, high - low), NOT_BLANK, hasher), length)
+                _, first = np.unique(code, return_index=True)
+                phrase, count = np.unique(key[first], return_counts=True)
+                often = count >= counted
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([None, *phrase[often].view(np.int64).tolist()], pa.int64()),
+                        pa.array([len(first), *count[often].tolist()], pa.int64()),
+                    ],
+                    names=["phrase", "suffixes"],
+                )
+
+    return run
+
+
+def _plan(texts: DataFrame, length: int, text_col: str) -> tuple[int, np.ndarray]:
+    """The number of groups, and the phrases too common for one of them, in order."""
+    counts = texts.select(text_col).mapInArrow(_counts(length, COUNTED, text_col), "phrase long, suffixes long")
+    sums = counts.groupBy("phrase").agg(F.sum("suffixes").alias("suffixes"))
+    rows = sums.where((F.col("suffixes") > COMMON) | F.col("phrase").isNull()).collect()
+    total = sum(row.suffixes for row in rows if row.phrase is None)
+    common = np.array([row.phrase for row in rows if row.phrase is not None], np.int64).view(np.uint64)
+    return max(buckets(texts.sparkSession), -(-total // GROUP)), np.sort(common)
+
+
+def _split(length: int, groups: int, common: np.ndarray, id_col: str, text_col: str):
     """Each document's suffixes as records for the groups, and the repeats that the task itself could settle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,17 +136,12 @@ def _split(length: int, groups: int, id_col: str, text_col: str):
 
     def shard(batch: pa.RecordBatch, hasher: Hasher) -> Iterator[pa.RecordBatch]:
         words = Words(batch.column(text_col), NOT_BLANK, hasher)
-        code, at = words.windows(length)
+        code, at, key = _suffixes(words, length)
         if not len(code):
             return
-        phrase = min(PHRASE, length)
         ids = batch.column(id_col).to_numpy(zero_copy_only=False)
         text_of = np.searchsorted(words.first, at, side="right") - 1
         doc, start = ids[text_of], at - words.first[text_of]
-        phrases = np.full(len(words.hash), np.iinfo(np.uint64).max)
-        value, place = words.windows(phrase)
-        phrases[place] = value
-        key = _smallest(phrases, length - phrase + 1)[at]
         later = _later(code, doc, start)
         settled = np.flatnonzero(later)
         if len(settled):
@@ -105,12 +153,13 @@ def _split(length: int, groups: int, id_col: str, text_col: str):
             )  # settled records carry no hashes
         left = np.flatnonzero(~later)
         doc, start, key, code = doc[left], start[left], key[left], code[left]
-        first, count = _runs(doc, start, key)
-        group = (key[first] % np.uint64(groups)).astype(np.int32)
+        group = (np.where(np.isin(key, common), code, key) % np.uint64(groups)).astype(np.int32)
+        first, count = _runs(doc, start, key, group)
+        codes = dealt(group, code=code)
+        group = group[first]
         records = dealt(
             group, doc=doc[first], start=start[first].astype(np.int32), count=count.astype(np.int32), key=key[first]
         )
-        codes = dealt(np.repeat(group, count), code=code)
         yield records.append_column("code", codes.column("code"))
 
     return run
@@ -166,10 +215,10 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     one.  Ranges of a document may touch or overlap.  Rows without an id are
     left out.
     """
-    groups = buckets(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias(id_col), text_col).where(F.col(id_col).isNotNull())
+    groups, common = _plan(texts, length, text_col)
     records = texts.mapInArrow(
-        _split(length, groups, id_col, text_col),
+        _split(length, groups, common, id_col, text_col),
         "bucket int, doc binary, start binary, count binary, key binary, code binary",
     )
     grouped = records.repartition(groups // 4, "bucket").sortWithinPartitions("bucket")
