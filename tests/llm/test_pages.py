@@ -48,6 +48,22 @@ def test_main_text():
     assert [extraction.main_text(x) for x in (None, "", "<nav>menu</nav>", "<p", "<!-- <p>x</p>")] == [""] * 5
 
 
+def test_names_of_wrappers_do_not_cost_the_article():
+    body = "<p>The first paragraph, which says a lot, of many things.</p><p>And the second, which says no less, of others.</p>" * 3
+    want = extraction.main_text(f"<div>{body}</div>")
+    assert want.count("\n") == 5
+    side = "<div class='sidebar'><p>Something else, in short.</p></div>"
+    for name in ("container has-sidebar", "paywall", "site comments-open"):
+        assert extraction.main_text(f"<h1>Title</h1><div class='{name}'><div>{body}</div>{side}</div>") == want
+    thread = f"<div id='comments'>{'<p>I disagree, strongly, with every word of it.</p>' * 20}</div>"
+    assert extraction.main_text(f"<div class='has-sidebar'><div>{body}</div>{thread}</div>") == want
+
+
+def test_formulas_stay_in_their_paragraph():
+    formula = "<math><mi>a</mi><mo>=</mo><mi>b</mi><annotation encoding='application/x-tex'>a=b</annotation></math>"
+    assert extraction.main_text(f"<p>We know that {formula}, as said.</p>") == "We know that a=b, as said."
+
+
 def test_extract_replaces_a_column(spark):
     df = spark.createDataFrame([(1, "<p>a, b</p>", "old"), (2, None, None)], "page_id long, html string, text string")
     assert [tuple(r) for r in extraction.extract(df).orderBy("page_id").collect()] == [(1, "<p>a, b</p>", "a, b"), (2, None, "")]
