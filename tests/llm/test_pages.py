@@ -114,6 +114,26 @@ def test_chat_from_each_side(spark):
     assert [got[1, "bo_b"].text[s.start : s.start + s.length] for s in got[1, "bo_b"].learnt] == ["Hi<|im_end|>"]
 
 
+def test_parts_of_a_long_chat(spark):
+    """Made-up turns: every part begins with the system turns so far, and the rest joins to the whole rendering."""
+    who = ["system", "ann", "bo", "ann", "bo", "system", "ann", "é", "ann", "bo", "ann"]
+    rows = [(conv, i, role, f"turn {i} é漢" * (i % 3)) for conv in (1, None) for i, role in enumerate(who)]
+    df = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    whole = {(r.conv_id, r.speaker): r.text for r in chat.rotate(df).collect()}
+    parts = sorted(chat.rotate(df, part_turns=4).collect(), key=lambda r: r.part)
+    assert len(whole) == 6 and len(parts) == 18
+    joined = dict.fromkeys(whole, "")
+    for r in parts:
+        key = (r.conv_id, r.speaker)
+        assert r.offset == len(joined[key])
+        joined[key] += r.text[r.repeated :]
+        assert r.text[: r.repeated].count("<|im_start|>system") == r.text[: r.repeated].count("<|im_start|>") == r.part
+        assert r.turns == min(4, len(who) - 4 * r.part)
+        for s in r.learnt:
+            assert r.text[: s.start].endswith("<|im_start|>assistant\n") and r.text[s.start : s.start + s.length].endswith("<|im_end|>")
+    assert joined == whole
+
+
 def test_licences(spark):
     mit = "Copyright (c) 2020 Somebody\n\n" + licences.TEXTS["MIT"].lower().replace("sublicense", "sub-license").replace(",", " ")
     rows = [(1, mit), (2, mit + " more"), (3, "RELEASED under the MIT licence!"), (4, None), (5, "...")]

@@ -3,12 +3,13 @@
 In every rendering one speaker is the assistant, whose turns are to be learnt,
 and all others are users known by name.  System turns stay what they are.
 Long conversations are rendered in parts of a fixed number of turns, so no
-conversation has to fit into one task.
+conversation has to fit into one task; each part begins with the system turns
+that came before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,6 +20,36 @@ def _markup(role: str, name: Column | None, text: Column) -> Column:
     return F.concat(head, F.lit("\n"), text, F.lit("<|im_end|>\n"))
 
 
+def _offsets(voices: DataFrame, system: str) -> DataFrame:
+    """For every part and participant, where the part begins in the participant's rendering of the conversation."""
+    # Lengths follow from counts: a turn's markup depends only on who speaks and who is the assistant.
+    marks = {role: len(f"<|im_start|>{role}\n<|im_end|>\n") for role in ("system", "assistant", "user name=")}
+    as_user = marks["user name="] + F.length("speaker")
+    heard = F.col("chars") + F.col("own") * F.when(F.col("speaker") == system, marks["system"]).otherwise(as_user)
+    sizes = voices.groupBy("conversation", "part").agg(F.sum(heard).alias("size"))
+    participants = voices.where(F.col("speaker") != system).select("conversation", "speaker").distinct()
+    size = F.col("size") + F.coalesce("own", F.lit(0)) * (marks["assistant"] - as_user)
+    earlier = Window.partitionBy("conversation", "speaker").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        sizes.join(participants, "conversation")
+        .join(voices.drop("chars"), ["conversation", "part", "speaker"], "left")
+        .select("conversation", "part", "speaker", F.coalesce(F.sum(size).over(earlier), F.lit(0)).alias("offset"))
+    )
+
+
+def _earlier_system_turns(said: DataFrame, voices: DataFrame, system: str) -> DataFrame:
+    """For every part but the first, the system turns of all parts before it."""
+    parts = voices.groupBy("conversation").agg(F.collect_set("part").alias("parts")).where(F.size("parts") > 1)
+    parts = parts.select("conversation", F.explode("parts").alias("part"))
+    turns = said.where(F.col("turn.speaker") == system).withColumnRenamed("part", "_from")
+    return (
+        turns.join(parts, "conversation")
+        .where("_from < part")
+        .groupBy("conversation", "part")
+        .agg(F.sort_array(F.collect_list("turn")).alias("_head"))
+    )
+
+
 def rotate(
     turns: DataFrame,
     conversation_col: str = "conv_id",
@@ -33,7 +64,9 @@ def rotate(
     Columns: the conversation's id, ``speaker`` (the assistant of this
     rendering), ``part``, ``turns``, ``text`` and ``learnt``, the stretches of
     ``text`` (``start``, ``length``, in characters) that the assistant says,
-    end marks included.
+    end marks included.  The first ``repeated`` characters of ``text`` are
+    system turns of earlier parts, which ``turns`` does not count; what follows
+    them stands at ``offset`` in the rendering of the whole conversation.
 
     A part covers ``part_turns`` turn numbers.  A null speaker is called
     ``unknown``, a null text is empty, a null turn number counts as 0.  Turns
@@ -44,15 +77,19 @@ def rotate(
     name = F.regexp_replace(F.coalesce(speaker_col, F.lit("unknown")), r"[\s<>]", "_")
     number = F.coalesce(F.col(turn_col).cast("long"), F.lit(0))
     said = turns.select(
-        F.col(conversation_col).alias("conversation"),
+        F.struct(F.col(conversation_col).alias("id")).alias("conversation"),  # in a struct, nulls join
         F.floor(number / part_turns).alias("part"),
         F.struct(number.alias("number"), name.alias("speaker"), F.coalesce(text_col, F.lit("")).alias("text")).alias("turn"),
     )
     parts = said.groupBy("conversation", "part").agg(F.sort_array(F.collect_list("turn")).alias("said"))
-    participants = (
-        said.select("conversation", F.col("turn.speaker").alias("speaker")).where(F.col("speaker") != system).distinct()
-    ).withColumnRenamed("conversation", "_conversation")
-    both = parts.join(participants, F.col("conversation").eqNullSafe(F.col("_conversation")))
+    voices = said.groupBy("conversation", "part", F.col("turn.speaker").alias("speaker")).agg(
+        F.count("*").alias("own"), F.sum(F.length("turn.text")).alias("chars")
+    )
+    both = parts.join(_offsets(voices, system), ["conversation", "part"]).join(
+        _earlier_system_turns(said, voices, system), ["conversation", "part"], "left"
+    )
+    none = F.slice("said", 1, 0)
+    both = both.withColumn("_head", F.coalesce("_head", none)).withColumn("said", F.concat("_head", "said"))
 
     def render(turn: Column) -> Column:
         text = turn["text"]
@@ -86,11 +123,13 @@ def rotate(
         both.withColumn("_rendered", F.transform("said", render))
         .withColumn("_ends", ends)
         .select(
-            F.col("conversation").alias(conversation_col),
+            F.col("conversation.id").alias(conversation_col),
             "speaker",
             "part",
-            F.size("said").alias("turns"),
+            (F.size("said") - F.size("_head")).alias("turns"),
             F.array_join("_rendered", "").alias("text"),
             learnt.alias("learnt"),
+            F.get("_ends", F.size("_head")).alias("repeated"),
+            "offset",
         )
     )
