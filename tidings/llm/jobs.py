@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import archive, chat, decontamination, extraction, licences, packing, quality, repeats, similarity, urls
+from tidings.llm import (
+    archive,
+    chat,
+    decontamination,
+    duplicates,
+    extraction,
+    licences,
+    packing,
+    quality,
+    repeats,
+    similarity,
+    urls,
+)
 from tidings.session import new_location
 from tidings.sources.scratch import stored
 from tidings.sources.tables import table_path
@@ -118,3 +130,9 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 percent of their four-word shingles."""
     docs = _table(spark, folder, "documents")
     return similarity.similar_documents(docs, length=4, percent=85)
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents repeat another's text but for white space, and which of each group stays."""
+    found = duplicates.duplicates(spark, table_path(folder, "documents"))
+    return found.withColumnRenamed("digest", "text_sha256")
