@@ -9,7 +9,7 @@ from tidings.functions import json, verdict, wire
 
 def test_exactly_one_value(spark):
     good = ['{"a": 1}', "[1, 2]", "null", '"text"', " 1.50 ", '{"a": 1, "a": 2}', "{}"]
-    bad = ['{"a": 1} junk', "{'a': 1}", '{"a": 1', "plain", "", "[1] [2]", '{"a": 1}, {"a": 2}', None]
+    bad = ['{"a": 1} junk', "{'a': 1}", '{"a": 1', "plain", "", "[1] [2]", '{"a": 1},"x":2', "1, 2", "1],[2", '{"a": 1}, {"a": 2}', None]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(good + bad)], "i int, t string").orderBy("i")
     assert [r[0] for r in df.select(json.is_json(F.col("t"))).collect()] == [True] * len(good) + [False] * len(bad)
     assert [r[0] for r in df.select(verdict.parses_as_json("t")).collect()][:6] == [True] * 6
@@ -22,6 +22,24 @@ def test_messages(spark):
     assert got == [("x", False), *[(None, True)] * 5, (None, False)]
 
 
+def test_values_as_text(spark):
+    cases = {
+        "1.50": "1.50", "1e3": "1e3", "-12345678901234567890.10": "-12345678901234567890.10", " 7 ": "7", "true": "true",
+        '{"a": [1.50, "2.50", {"b":\t-0.0}], "c": "x \\" 1"}': '{"a":[1.50,"2.50",{"b":-0.0}],"c":"x \\" 1"}',
+        '"a 1.50 \\" : 2"': 'a 1.50 " : 2', "null": None, '""': "", "[]": "[]", '"\ue000 3"': "\ue000 3",
+    }
+    rows = [('{"title": ' + value + ', "n": 1, "summary": "at 10:20"}', want) for value, want in cases.items()]
+    df = spark.createDataFrame(rows, "value string, expected string").select(wire.decode("value", True).alias("m"), "expected")
+    for row in df.collect():
+        assert (row.m.title, row.m.summary, row.m.corrupt) == (row.expected, "at 10:20", False)
+
+
+def test_long_texts(spark):
+    text = '{"title": "' + 'a\\"1 ' * 200_000 + '", "summary": ' + "[" + "1.0," * 100_000 + "2]}"
+    row = spark.createDataFrame([(text,)], "value string").select(wire.decode("value", True).alias("m")).first()
+    assert len(row.m.title) == 800_000 and row.m.summary == "[" + "1.0," * 100_000 + "2]"
+
+
 def test_damaged_table_gives_a_failed_report(spark, tmp_path):
     from tidings.plans import audit
 

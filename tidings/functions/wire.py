@@ -40,6 +40,9 @@ def decode(value, value_is_text: bool = False) -> Column:
     scalar, truncated or plain text, and nothing after the object).
     """
     raw = _col(value) if value_is_text else utf8_text(value)
-    parsed = json.strict(raw, ARTICLE.simpleString())
-    fields = [parsed[n].alias(n) for n in ARTICLE_FIELDS]
-    return F.struct(*fields, parsed.isNull().alias("corrupt"), raw.alias("raw"))
+
+    def decoded(parsed: Column) -> Column:
+        fields = [parsed[n].alias(n) for n in ARTICLE_FIELDS]
+        return F.struct(*fields, parsed.isNull().alias("corrupt"), raw.alias("raw"))
+
+    return json.let(json.strict(raw, ARTICLE), decoded)
