@@ -191,3 +191,27 @@ def test_model_input(spark, title, summary, expected):
 
     df = spark.createDataFrame([(title, summary)], "title string, summary string")
     assert df.select(model_input()).first()[0] == expected
+
+
+class ListingScorer:
+    """Finds every text fake, and leaves a file that holds the text for each call."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def call(self, text):
+        with open(f"{self.folder}/{uuid.uuid4().hex}", "w") as f:
+            f.write(text)
+        return backends.Reply(200, '"fake"', None)
+
+
+def test_only_unknown_texts_are_scored_and_once(spark, tmp_path):
+    df = _articles(spark)
+    known = spark.createDataFrame([("title 1. summary 1", False), ("title 2. None", True), ("never stored", True)], "text string, is_fake boolean")
+    labelled = enrich.classify_known(df, known, ListingScorer(str(tmp_path)))
+    got = {r.row_id: (r.is_fake, r.label_from) for r in labelled.collect()}
+    labelled.count()
+    texts = {r.row_id: f"{r.title}. {r.summary}" for r in df.collect()}
+    recorded = {r.text: (r.is_fake, "recorded") for r in known.collect()}
+    assert got == {i: recorded.get(t, (True, "scored")) for i, t in texts.items()}
+    assert sorted(p.read_text() for p in tmp_path.iterdir()) == sorted(set(texts.values()) - set(recorded))

@@ -30,6 +30,7 @@ from tidings.functions import text as textf
 from tidings.functions.verdict import parses_as_json, verdict
 from tidings.operators import backends
 from tidings.operators.backends import call_all
+from tidings.sources.scratch import stored
 
 
 def _key(c: Column) -> Column:
@@ -144,6 +145,24 @@ def classify(
     return out.drop("model_input", "text_en", "translation_failed", "status_code", "reply")
 
 
+def classify_known(df: DataFrame, verdicts: DataFrame, scorer, **options) -> DataFrame:
+    """Label articles from known ``verdicts`` (``text``, ``is_fake``) and send only other texts to ``scorer``.
+
+    Adds ``is_fake``, never null, and ``label_from``: ``recorded`` or
+    ``scored``.  Articles are first reduced to their different texts, so each
+    unknown one is scored once, and stored before labels are joined back, so
+    none is scored again.  ``options`` go to ``score``.
+    """
+    work = df.drop("is_fake", "label_from").withColumn("model_input", textf.model_input())
+    texts = work.select(_key(F.col("model_input")).alias("key"), F.col("model_input").alias("text")).distinct()
+    known = verdicts.select(_key(F.col("text")).alias("key"), F.col("is_fake").alias("known"))
+    texts = stored(texts.join(known, "key", "left"), "texts-to-label")
+    new = score(texts.where(F.col("known").isNull()), "text", scorer, **options).select("key", "is_fake", F.lit("scored").alias("label_from"))
+    old = texts.where(F.col("known").isNotNull()).select("key", F.col("known").alias("is_fake"), F.lit("recorded").alias("label_from"))
+    labels = stored(old.unionByName(new), "text-labels")
+    return work.withColumn("key", _key(F.col("model_input"))).join(labels, "key").drop("key", "model_input")
+
+
 def rescore(
     failed: DataFrame,
     text_col: str,

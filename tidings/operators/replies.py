@@ -29,6 +29,16 @@ def reply_verdicts(replies: DataFrame) -> DataFrame:
     return a.select("exchange_id", F.col("verdict").alias("is_fake"))
 
 
+def latest_verdicts(replies: DataFrame) -> DataFrame:
+    """The last verdict of every text that was ever scored: ``text`` and ``is_fake``.
+
+    Failed attempts and replies that are no JSON have no verdict and change nothing.
+    """
+    when = F.struct("requested_at", "exchange_id")
+    read = with_attempt_outcome(replies).where(F.col("succeeded"))
+    return read.groupBy(F.col("request_text").alias("text")).agg(F.max_by("verdict", when).alias("is_fake"))
+
+
 def call_outcomes(replies: DataFrame) -> DataFrame:
     """One row per call: request text, attempts, status and label, plus counters for summaries."""
     a = with_attempt_outcome(replies)

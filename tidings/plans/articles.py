@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.functions import dates, text
-from tidings.operators import articles, quality
+from tidings.operators import articles, quality, stories
 from tidings.plans import duckdb_expr as dx
 from tidings.sources import tables
 
@@ -234,3 +234,8 @@ SELECT source, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_articles,
        CAST(sum(n) - count(*) AS BIGINT) AS n_repeats, (sum(n) - count(*)) / sum(n) AS repeat_share
 FROM (SELECT {FIELDS}, count(*) AS n FROM news_articles GROUP BY ALL) GROUP BY source
 """
+
+
+def story_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored articles grouped by story: rows, sources and labels of each."""
+    return stories.story_coverage(tables.news_articles(spark, folder).select("row_id", "source", "title", "is_fake"))

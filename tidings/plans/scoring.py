@@ -177,3 +177,21 @@ SELECT row_id,
        contains(t, '€') AS failed
 FROM (SELECT row_id, {dx.model_input()} AS t FROM news_articles)
 """
+
+
+def label_from_recorded_replies(spark: SparkSession, folder: str, scorer=STAND_IN) -> DataFrame:
+    """Relabel all stored articles, sending only texts without a recorded verdict to the model."""
+    rows = tables.news_articles(spark, folder).select("row_id", "title", "summary")
+    known = replies.latest_verdicts(tables.model_replies(spark, folder))
+    return enrich.classify_known(rows, known, scorer).select("row_id", "is_fake", "label_from")
+
+
+LABEL_FROM_RECORDED_REPLIES_SQL = f"""
+SELECT row_id, coalesce(v.is_fake, substr(md5(text), 1, 1) IN ('0', '1', '2')) AS is_fake,
+       CASE WHEN v.is_fake IS NULL THEN 'scored' ELSE 'recorded' END AS label_from
+FROM (SELECT row_id, {dx.model_input()} AS text FROM news_articles) n
+LEFT JOIN (
+  SELECT request_text, arg_max(v.is_fake, (requested_at, exchange_id)) AS is_fake
+  FROM ({VERDICT_DECODE_SQL}) v JOIN model_replies USING (exchange_id) GROUP BY request_text
+) v ON v.request_text = n.text
+"""
