@@ -196,3 +196,9 @@ def label_flip_history(df: DataFrame) -> DataFrame:
         F.transform("runs", lambda run, i: next_start(i) - run["place"]).alias("run_rows"),
         F.transform("runs", lambda run: run["row_id"]).alias("from_row_ids"),
     )
+
+
+def current_labels(df: DataFrame) -> DataFrame:
+    """Each article's last known label: the one of its latest row that has any."""
+    labelled = df.where(F.col("is_fake").isNotNull())
+    return labelled.groupBy(*ARTICLE_FIELDS).agg(F.max_by("is_fake", "row_id").alias("is_fake"))

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tidings.functions import dates, text
 from tidings.operators import quality
 from tidings.plans import duckdb_expr as dx
+from tidings.session import work_root
 from tidings.sources import tables
+from tidings.sources.reports import write_report
 
 AS_OF = quality.DEFAULT_AS_OF
 CUTOFF_SQL = "TIMESTAMPTZ '2026-06-29 00:00:00+00'"
@@ -50,8 +52,23 @@ FROM (SELECT {_METRICS_BODY} FROM news_articles)
 
 
 def quality_report(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The audit report: status, six metrics, raised rule codes; FAILED when the table cannot be read."""
-    return quality.safe_report(spark, lambda: tables.news_articles(spark, folder), as_of)
+    """The audit report: status, six metrics, raised rule codes; FAILED when the table cannot be read.
+
+    It is also written to the session's work folder, where it takes the place of the last one.
+    """
+    report = quality.safe_report(spark, lambda: tables.news_articles(spark, folder), as_of)
+    write_report(report, report_place(spark))
+    return report
+
+
+def report_place(spark: SparkSession) -> str:
+    """Where the jobs of this session keep the newest report."""
+    return f"{work_root(spark).rstrip('/')}/quality_report"
+
+
+def exit_status(report: DataFrame) -> int:
+    """What a scheduled audit should exit with: 1 where the last of its reports is FAILED, else 0."""
+    return int(report.tail(1)[0].status == "FAILED")
 
 
 _RULES_LIST = (

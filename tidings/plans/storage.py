@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 import os
-import time
 import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidings.functions import dates
 from tidings.operators import enrich, quality
 from tidings.plans import duckdb_expr as dx
+from tidings.plans.audit import report_place
 from tidings.plans.scoring import STAND_IN
 from tidings.schema import ARTICLE_FIELDS, LAKE_COLUMNS, SERVING_COLUMNS
 from tidings.session import new_location, work_root
 from tidings.sources import lake, tables
+from tidings.sources.reports import read_report, write_report
 from tidings.sources.serving import ServingTable
 
 
@@ -81,24 +81,11 @@ FROM lake_articles GROUP BY ALL
 """
 
 
-def lake_date_slice(
-    spark: SparkSession, folder: str, day_from: date = date(2026, 3, 1), day_to: date = date(2026, 3, 31)
-) -> DataFrame:
-    """Lake rows whose stored partition date lies in a range; only those partitions are read."""
-    return tables.lake_articles(spark, folder).where(lake.date_range_predicate(day_from, day_to))
-
-
 def read_lake_slice(spark: SparkSession, path: str, day_from: date, day_to: date, **kw) -> DataFrame:
     """Read a written lake between two dates; the predicate prunes partition folders."""
     return lake.read_lake(spark, path, **kw).where(lake.date_range_predicate(day_from, day_to))
 
 
-LAKE_DATE_SLICE_SQL = """
-SELECT * FROM lake_articles
-WHERE try(make_date(year, month, day)) BETWEEN DATE '2026-03-01' AND DATE '2026-03-31'
-"""
-
-
 def reconcile(serving: DataFrame, lake_rows: DataFrame) -> DataFrame:
     """Article-and-label groups whose row counts differ between the serving table and the lake.
 
@@ -142,24 +129,9 @@ def serving_snapshot(
 SERVING_SNAPSHOT_SQL = "SELECT * FROM news_articles"
 
 
-def write_report(report: DataFrame, path: str) -> None:
-    """Store a report row as one JSON document that replaces the previous one for readers of ``path``.
-
-    Each document has its own folder, named for the time of writing; nothing is deleted.
-    """
-    report.coalesce(1).write.mode("errorifexists").json(f"{path}/written={time.time_ns()}")
-
-
-def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """The newest report under ``path``."""
-    reports = spark.read.schema(T.StructType([*quality.REPORT.fields, T.StructField("written", T.LongType())])).json(path)
-    newest = reports.agg(F.max("written")).scalar()
-    return reports.where(F.col("written") == newest).drop("written")
-
-
 def write_quality_report(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Audit the serving table, store the report as one JSON document and read it back."""
-    target = path or f"{work_root(spark).rstrip('/')}/quality_report"
+    target = path or report_place(spark)
     write_report(quality.safe_report(spark, lambda: tables.news_articles(spark, folder)), target)
     return read_report(spark, target)
 

@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidings.functions import dates
-from tidings.operators import enrich
+from tidings.operators import cycles, enrich, quality
 from tidings.plans import duckdb_expr as dx
 from tidings.plans import topic as topic_plan
+from tidings.plans.audit import report_place
 from tidings.plans.scoring import STAND_IN
 from tidings.schema import ARTICLE_FIELDS, LAKE, SERVING_COLUMNS
 from tidings.session import new_location, work_root
 from tidings.sources import tables
+from tidings.sources.reports import write_report
+from tidings.sources.scratch import stored
 from tidings.streaming import enrich as stream_enrich_ops
 from tidings.streaming.enrich import ENRICHED_COLUMNS, KEY, EnrichSinks, StopRequested, run_available
 from tidings.streaming.topic import TopicFolder, stage_topic
@@ -254,6 +257,32 @@ def stream_quality_counts(spark: SparkSession, folder: str, scorer=STAND_IN) ->
     return spark.read.parquet(out).select("source", "is_fake", "n", "n_corrupt")
 
 
+def _by_cycle(spark: SparkSession, folder: str, name: str, reduce) -> DataFrame:
+    """The topic streamed in and every batch stored as what ``reduce`` makes of its decoded rows."""
+    out, checkpoint = new_location(spark, name), new_location(spark, "checkpoint")
+    sink = TaggedSink(out, lambda batch: reduce(stream_enrich_ops.decode_rows(batch)))
+    run_available(_enrich_stream(spark, staged_topic(spark, folder)), sink, checkpoint)
+    return spark.read.parquet(out)
+
+
+def late_partition_writes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per collection cycle, how many of the streamed rows go to lake partitions that earlier cycles wrote."""
+    return cycles.late_writes(_by_cycle(spark, folder, "partition-writes", cycles.partition_writes))
+
+
+def audit_each_cycle(spark: SparkSession, folder: str, scorer=STAND_IN) -> DataFrame:
+    """The audit of all rows stored by the end of each collection cycle, from sums that are stored once per batch.
+
+    The newest audit is also written as the current report.
+    """
+    sums = _by_cycle(spark, folder, "cycle-metrics", lambda rows: cycles.partial_metrics(enrich.classify(rows, scorer)))
+    audits = stored(cycles.audits(sums), "cycle-audits")
+    end = F.timestamp_seconds(F.unix_seconds("cycle_start") + cycles.SECONDS)
+    newest = audits.orderBy(F.desc("cycle_start")).limit(1).withColumns({"report_time": end, "reason": F.lit(None).cast("string")})
+    write_report(newest.select(*quality.REPORT_COLUMNS), report_place(spark))
+    return audits
+
+
 # Reference SQL: a stream's final output equals the batch decode, labelled and partitioned.
 _ENRICHED_SQL = f"""
 SELECT msg_partition, msg_offset, copy, source, title, summary, event_date, publish_date,
@@ -287,3 +316,18 @@ SELECT source, substr(md5({dx.model_input()}), 1, 1) IN ('0', '1', '2') AS is_fa
        count(*) FILTER (WHERE corrupt) AS n_corrupt
 FROM ({topic_plan.DECODE_MESSAGES_SQL}) GROUP BY ALL
 """
+
+_BY_CYCLE_SQL = f"""
+SELECT e.*, r.cycle FROM ({_ENRICHED_SQL}) e
+JOIN (SELECT DISTINCT msg_partition, msg_offset, CAST(floor(epoch(broker_ts) / 21600) AS BIGINT) AS cycle FROM raw_news) r
+USING (msg_partition, msg_offset)
+"""
+
+LATE_PARTITION_WRITES_SQL = f"""
+SELECT to_timestamp(cycle * 21600) AS batch_start, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_partitions,
+       count(*) FILTER (WHERE cycle > first) AS n_rewritten,
+       CAST(coalesce(sum(n) FILTER (WHERE cycle > first), 0) AS BIGINT) AS n_late_rows
+FROM (SELECT cycle, n, min(cycle) OVER (PARTITION BY year, month, day) AS first
+      FROM (SELECT cycle, year, month, day, count(*) AS n FROM ({_BY_CYCLE_SQL}) GROUP BY ALL))
+GROUP BY cycle
+"""
