@@ -285,3 +285,28 @@ def rfc2822_to_iso(c) -> Column:
     ok = matched & month.isNotNull() & wall.isNotNull() & offset_ok & (hour <= 23) & (minute <= 59) & (second <= 59)
     text = _format_wall(year, month, day, hour, minute, second)
     return F.when(ok, F.concat(text, F.coalesce(offset, F.lit(""))))
+
+
+# Full French month names, as feeds write them.
+FRENCH_MONTHS = {
+    "janvier": 1, "février": 2, "mars": 3, "avril": 4, "mai": 5, "juin": 6,
+    "juillet": 7, "août": 8, "septembre": 9, "octobre": 10, "novembre": 11, "décembre": 12,
+}
+
+
+def repaired(c) -> Column:
+    """A date text that names one date, as valid ISO 8601; any other text as it is.
+
+    Valid texts stay.  RFC 2822 dates, compact ones (``20260314T085453``) and
+    French ones (``14 mars 2026``, ``1er mai 2026``) are rewritten if the
+    result is valid.
+    """
+    c = _col(c)
+    compact = F.regexp_replace(c, r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})$", "$1-$2-$3T$4:$5:$6")
+    parts = F.split(c, " ")
+    day = F.regexp_extract(c, r"^(\d{1,2})(?: |(?<=^1)er )", 1)
+    month = F.element_at(_literal_map(FRENCH_MONTHS), F.lower(F.get(parts, 1))).cast("string")
+    french = F.concat_ws("-", F.get(parts, 2), F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+    is_french = (F.size(parts) == 3) & (day != "") & month.isNotNull() & F.get(parts, 2).rlike(r"^\d{4}$")
+    new = F.coalesce(rfc2822_to_iso(c), F.when(is_french, french), compact)
+    return F.when(~is_valid_iso(c) & is_valid_iso(new), new).otherwise(c)

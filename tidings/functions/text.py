@@ -43,3 +43,13 @@ def is_short_title(c, min_length: int = 5) -> Column:
 def strip_unicode(c) -> Column:
     """Remove leading and trailing Unicode white space (``trim`` only strips spaces)."""
     return F.regexp_replace(_col(c), r"^[\s\p{Z}\x1c-\x1f\x85]+|[\s\p{Z}\x1c-\x1f\x85]+$", "")
+
+
+#: A word of a title: an unbroken run of letters and digits of any script.
+WORDS = r"[\p{L}\p{Nd}]+"
+
+
+def title_words(title) -> Column:
+    """The different words of a title, in lower case and in order; words are runs of letters and digits."""
+    words = F.regexp_extract_all(title, F.lit(WORDS), 0)
+    return F.array_sort(F.array_distinct(F.transform(words, F.lower)))

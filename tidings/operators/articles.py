@@ -15,7 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.functions import dates
+from tidings.functions.text import WORDS, title_words
 from tidings.schema import ARTICLE_FIELDS
+from tidings.sources.feeds import UNTITLED
+from tidings.sources.scratch import stored
 
 
 def _n() -> Column:
@@ -202,3 +205,73 @@ def current_labels(df: DataFrame) -> DataFrame:
     """Each article's last known label: the one of its latest row that has any."""
     labelled = df.where(F.col("is_fake").isNotNull())
     return labelled.groupBy(*ARTICLE_FIELDS).agg(F.max_by("is_fake", "row_id").alias("is_fake"))
+
+
+def missing_articles(published: DataFrame, stored_rows: DataFrame) -> DataFrame:
+    """Articles that were published more often than they are stored, with both counts."""
+    one, none = F.lit(1), F.lit(0)
+    both = published.select(*ARTICLE_FIELDS, one.alias("t"), none.alias("s")).unionByName(
+        stored_rows.select(*ARTICLE_FIELDS, none.alias("t"), one.alias("s"))
+    )
+    counts = both.groupBy(*ARTICLE_FIELDS).agg(F.sum("t").alias("n_topic"), F.sum("s").alias("n_stored"))
+    return counts.where(F.col("n_topic") > F.col("n_stored"))
+
+
+def repair_dates(df: DataFrame) -> DataFrame:
+    """``df`` with both dates repaired where they still name one, and ``repaired`` telling whether either changed."""
+    new = df.select("*", dates.repaired("event_date").alias("new_event"), dates.repaired("publish_date").alias("new_publish"))
+    same = F.col("new_event").eqNullSafe(F.col("event_date")) & F.col("new_publish").eqNullSafe(F.col("publish_date"))
+    return new.withColumns({"repaired": ~same, "event_date": F.col("new_event"), "publish_date": F.col("new_publish")}).drop("new_event", "new_publish")
+
+
+def rising_terms(df: DataFrame, k: int = 10, days: int = 7, untitled: str = UNTITLED) -> DataFrame:
+    """The ``k`` words of each day's credible titles that rose most over the ``days`` before.
+
+    A word's rise is its articles of the day, times ``days``, less those of the
+    days before together.  Articles labelled fake or without a valid date are left out.
+    """
+    credible = df.where(~F.coalesce("is_fake", F.lit(False)) & F.col("title").isNotNull() & (F.col("title") != untitled))
+    day = dates.utc_day("event_date")
+    once = credible.select(*ARTICLE_FIELDS).distinct().select(day.alias("day"), F.explode(title_words("title")).alias("word"))
+    counts = once.where("day is not null").groupBy("day", "word").agg(F.count("*").alias("n_articles"))
+    number = F.unix_date("day")
+    before = Window.partitionBy("word").orderBy(number).rangeBetween(-days, -1)
+    risen = counts.withColumn("n_before", F.coalesce(F.sum("n_articles").over(before), F.lit(0)))
+    risen = risen.withColumn("rise", days * F.col("n_articles") - F.col("n_before")).where("rise > 0")
+    order = [F.desc("rise"), F.desc("n_articles"), F.asc("word")]
+    return ranked_within(risen, ["day"], order, k).select("day", "rank", "word", "n_articles", "n_before")
+
+
+def ranked_within(df: DataFrame, keys: list[str], order: list[Column], k: int) -> DataFrame:
+    """The first ``k`` rows of each group with their ``rank``; every task first keeps only its own best ones."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("rank", place).where(F.col("rank") <= k)
+
+
+def quoted_titles(news: DataFrame, checks: DataFrame, least: int = 3) -> DataFrame:
+    """Rows of ``news`` whose title stands word for word in the title or summary of a row of ``checks``.
+
+    Different titles and texts are compared once, whatever the number of rows.
+    They meet at the first ``least`` words of a title; shorter titles count as
+    never quoted.  Returns ``row_id``, the number of sources that quote it and
+    the first row that does.
+    """
+
+    def words(text: str) -> Column:
+        return F.transform(F.regexp_extract_all(text, F.lit(WORDS), 0), F.lower)
+
+    def key(all_words: Column, i) -> Column:
+        return F.xxhash64(*[F.get(all_words, i + j) for j in range(least)])
+
+    titled = news.select("row_id", words("title").alias("quote")).where(F.size("quote") >= least)
+    titles = titled.select("quote").distinct().withColumn("key", key(F.col("quote"), F.lit(0)))
+    texts = checks.select("source", "row_id", F.explode(F.array("title", "summary")).alias("text")).where("text is not null")
+    texts = texts.groupBy("text", "source").agg(F.min("row_id").alias("first"))
+    texts = stored(texts, "checking-texts")
+    spoken = texts.select("text").distinct().withColumn("spoken", words("text")).where(F.size("spoken") >= least)
+    starts = F.transform(F.sequence(F.lit(0), F.size("spoken") - least), lambda i: F.struct(key(F.col("spoken"), i).alias("key"), i.alias("at")))
+    places = spoken.select("text", "spoken", F.inline(starts))
+    found = places.join(titles, "key").where(F.slice("spoken", F.col("at") + 1, F.size("quote")) == F.col("quote"))
+    quotes = found.select("quote", "text").distinct().join(texts, "text")
+    by_title = quotes.groupBy("quote").agg(F.count_distinct("source").alias("n_checkers"), F.min("first").alias("first_check_row_id"))
+    return titled.join(stored(by_title, "quoted-titles"), "quote").select("row_id", "n_checkers", "first_check_row_id")

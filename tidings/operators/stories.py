@@ -9,10 +9,10 @@ bring sets together unless these have nothing rarer, so lists stay short.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidings.functions import text
+from tidings.functions.text import is_short_title, title_words
 from tidings.operators.graph import linked_groups
 from tidings.sources.feeds import UNTITLED
 from tidings.sources.scratch import stored
@@ -50,12 +50,6 @@ def like_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
     return pairs.select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct()
 
 
-def title_words(title: str | Column) -> Column:
-    """The different words of a title, in lower case and in order; words are runs of letters and digits."""
-    words = F.regexp_extract_all(title, F.lit(r"[\p{L}\p{Nd}]+"), 0)
-    return F.array_sort(F.array_distinct(F.transform(words, F.lower)))
-
-
 def story_coverage(articles: DataFrame, percent: int = 80, untitled: str = UNTITLED) -> DataFrame:
     """How many rows and sources each story has, and how its rows are labelled.
 
@@ -63,7 +57,7 @@ def story_coverage(articles: DataFrame, percent: int = 80, untitled: str = UNTIT
     linked through others.  Rows without a title, with a short one, one
     without words or the placeholder ``untitled`` are left out.
     """
-    titled = articles.where(F.col("title").isNotNull() & (F.col("title") != untitled) & ~text.is_short_title("title"))
+    titled = articles.where(F.col("title").isNotNull() & (F.col("title") != untitled) & ~is_short_title("title"))
     titled = titled.withColumn("words", title_words("title")).where(F.size("words") > 0)
     by_source = titled.groupBy("words", "source").agg(
         F.min("row_id").alias("first"),

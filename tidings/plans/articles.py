@@ -11,6 +11,7 @@ from tidings.functions import dates, text
 from tidings.operators import articles, quality, stories
 from tidings.plans import duckdb_expr as dx
 from tidings.sources import tables
+from tidings.sources.scratch import stored
 
 AS_OF = quality.DEFAULT_AS_OF
 FIELDS = "source, title, summary, event_date, publish_date"
@@ -239,3 +240,39 @@ FROM (SELECT {FIELDS}, count(*) AS n FROM news_articles GROUP BY ALL) GROUP BY s
 def story_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Stored articles grouped by story: rows, sources and labels of each."""
     return stories.story_coverage(tables.news_articles(spark, folder).select("row_id", "source", "title", "is_fake"))
+
+
+def repair_article_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The serving table with dates repaired that the audit finds invalid, stored as the table's next version."""
+    return stored(articles.repair_dates(tables.news_articles(spark, folder)), "articles-with-repaired-dates")
+
+
+def rising_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that each day's credible titles use more than in the week before."""
+    return articles.rising_terms(tables.news_articles(spark, folder))
+
+
+RISING_TERMS_SQL = f"""
+WITH counts AS (
+  SELECT day, word, count(*) AS n_articles FROM (
+    SELECT CAST({dx.utc_wall('event_date')} AS DATE) AS day,
+           unnest(list_distinct(list_transform(regexp_extract_all(title, '[\\p{{L}}\\p{{Nd}}]+'), lambda w: lower(w)))) AS word
+    FROM (SELECT DISTINCT {FIELDS} FROM news_articles
+          WHERE is_fake IS NOT TRUE AND title IS NOT NULL AND title <> 'Titre indisponible'))
+  WHERE day IS NOT NULL GROUP BY ALL
+)
+SELECT day, CAST(rank AS INTEGER) AS rank, word, n_articles, n_before
+FROM (SELECT *, row_number() OVER (PARTITION BY day ORDER BY 7 * n_articles - n_before DESC, n_articles DESC, word) AS rank
+      FROM (SELECT *, CAST(coalesce(sum(n_articles) OVER (PARTITION BY word ORDER BY day
+              RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) AS BIGINT) AS n_before FROM counts)
+      WHERE 7 * n_articles > n_before)
+WHERE rank <= 10
+"""
+
+
+def fact_check_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored news whose headline a fact-checking feed quotes."""
+    rows = tables.news_articles(spark, folder).select("row_id", "source", "title", "summary")
+    checkers = tables.feeds(spark, folder).where(F.col("kind").isin("wordpress", "html")).select("source").distinct()
+    news = rows.where(F.col("source") != "").join(checkers, "source", "left_anti")
+    return articles.quoted_titles(news, rows.join(checkers, "source", "left_semi"))

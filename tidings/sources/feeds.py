@@ -55,8 +55,9 @@ def _explode_capped(df: DataFrame, items: Column) -> DataFrame:
     )
 
 
-def _articles(df: DataFrame, title: Column, summary: Column, date: Column) -> DataFrame:
+def _articles(df: DataFrame, title: Column, summary: Column, date: Column, keep: tuple = ()) -> DataFrame:
     return df.select(
+        *keep,
         "fetch_id",
         "item_pos",
         "source",
@@ -116,7 +117,7 @@ def parsed_payloads(p: DataFrame, heading_tags=("h3", "h4")) -> DataFrame:
     return out.withColumn("items", items).withColumn("n_parsed", n_parsed.cast("int")).drop("rss", "headings", "posts")
 
 
-def _articles_of(items: DataFrame, untitled: str, listing_summary: str) -> DataFrame:
+def _articles_of(items: DataFrame, untitled: str, listing_summary: str, keep: tuple = ()) -> DataFrame:
     kind = F.col("kind")
     a, b, c = F.col("item.a"), F.col("item.b"), F.col("item.c")
     # WordPress: each post read as a map, so a missing ``date`` (collection time
@@ -146,16 +147,40 @@ def _articles_of(items: DataFrame, untitled: str, listing_summary: str) -> DataF
         .when(kind == "wordpress", F.when(has_date, F.element_at(post, F.lit("date"))).otherwise(_fallback_date()))
         .otherwise(_fallback_date())
     )
-    return _articles(with_src, title, summary, date)
+    return _articles(with_src, title, summary, date, keep)
 
 
 def collect_articles(
-    p: DataFrame, heading_tags=("h3", "h4"), untitled: str = UNTITLED, summary: str = LISTING_SUMMARY
+    p: DataFrame, heading_tags=("h3", "h4"), untitled: str = UNTITLED, summary: str = LISTING_SUMMARY, keep: tuple = ()
 ) -> DataFrame:
-    """Every payload's articles, all kinds, duplicates kept, from one pass over the fetches."""
+    """Every payload's articles, all kinds, duplicates kept, from one pass over the fetches.
+
+    ``keep`` names columns of the payloads to put before the others.
+    """
     parsed = parsed_payloads(p.where(F.col("kind").isin(*KINDS)), heading_tags)
     items = _explode_capped(parsed.where(F.col("items").isNotNull()), F.col("items"))
-    return _articles_of(items, untitled, summary)
+    return _articles_of(items, untitled, summary, keep)
+
+
+def uncollected_items(p: DataFrame) -> DataFrame:
+    """Items that every payload shows only beyond its feed's cap, so that none was ever collected.
+
+    An item is known by its feed, title and summary.
+    """
+    cap = F.greatest(F.col("item_limit"), F.lit(0))
+    every = p.withColumn("cap", cap).withColumn("item_limit", F.lit(2**31 - 1))
+    items = collect_articles(every, keep=("feed_id", "cap", "fetched_at"))
+    key = ["feed_id", "title", "summary"]
+    per_fetch = items.groupBy(*key, "source", "cap", "fetch_id").agg(
+        F.min("item_pos").alias("best_pos"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
+    )
+    seen = per_fetch.groupBy(*key, "source", "cap").agg(
+        F.min("best_pos").alias("best_pos"),
+        F.count("*").alias("n_fetches"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+    return seen.where(F.col("best_pos") > F.col("cap")).drop("cap").select(*key, "source", "best_pos", "n_fetches", "first_seen", "last_seen")
 
 
 def rss_articles(p: DataFrame) -> DataFrame:
