@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tidings.functions import dates
 from tidings.operators import enrich, quality
+from tidings.operators.articles import missing_articles
+from tidings.operators.messages import expand_counted
 from tidings.plans import duckdb_expr as dx
 from tidings.plans.audit import report_place
 from tidings.plans.scoring import STAND_IN
@@ -18,6 +20,7 @@ from tidings.schema import ARTICLE_FIELDS, LAKE_COLUMNS, SERVING_COLUMNS
 from tidings.session import new_location, work_root
 from tidings.sources import lake, tables
 from tidings.sources.reports import read_report, write_report
+from tidings.sources.scratch import stored
 from tidings.sources.serving import ServingTable
 
 
@@ -136,6 +139,21 @@ def write_quality_report(spark: SparkSession, folder: str, path: str | None = No
     return read_report(spark, target)
 
 
+def backfill(spark: SparkSession, published: DataFrame, table: ServingTable, batch_id: str | None = None, scorer=STAND_IN) -> DataFrame:
+    """Label and append what is missing of the ``published`` articles in the serving table.
+
+    Returns the missing articles with their counts and the label they got.  A
+    run that broke off may be repeated under its ``batch_id``; one after a
+    finished run finds nothing to add.
+    """
+    missing = enrich.classify(missing_articles(published, table.read(spark)), scorer).drop("score_status")
+    missing = stored(missing.select(*ARTICLE_FIELDS, "n_topic", "n_stored", "is_fake"), "missing-articles")
+    if not missing.isEmpty():
+        lacking = missing.withColumn("lacking", F.col("n_topic") - F.col("n_stored"))
+        table.append(expand_counted(lacking, "lacking"), batch_id)
+    return missing
+
+
 def reprocess(history: DataFrame, scorer=STAND_IN, translator=None, zone: str = "UTC") -> DataFrame:
     """Label every history row again and recompute its partitions; stored labels and partitions ignored."""
     labelled = enrich.classify(history.select(*ARTICLE_FIELDS), scorer, translator).drop("score_status")

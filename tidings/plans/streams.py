@@ -177,7 +177,7 @@ class TaggedSink:
         if out.isEmpty():
             return
         tagged = out.withColumn("batch", F.lit(tag))
-        stream_enrich_ops._write_tagged(tagged, self.path, "parquet", ["batch"])
+        stream_enrich_ops.write_tagged(tagged, self.path, "parquet", ["batch"])
 
 
 DECODED_COLUMNS = KEY + ARTICLE_FIELDS + ["corrupt"]
@@ -212,9 +212,9 @@ class QuarantineSink:
                 return
             tag = F.lit(name)
             bad = rows.where(F.col("corrupt")).select(*KEY, "broker_ts", "n_bytes", "raw")
-            stream_enrich_ops._write_tagged(bad.withColumn("batch", tag), self.quarantine, "parquet", ["batch"])
+            stream_enrich_ops.write_tagged(bad.withColumn("batch", tag), self.quarantine, "parquet", ["batch"])
             good = enrich.classify(rows.where(~F.col("corrupt")).select(*KEY, *ARTICLE_FIELDS), self.scorer)
-            stream_enrich_ops._write_tagged(good.withColumn("batch", tag), self.main, "parquet", ["batch"])
+            stream_enrich_ops.write_tagged(good.withColumn("batch", tag), self.main, "parquet", ["batch"])
         finally:
             rows.unpersist()
 

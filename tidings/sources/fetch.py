@@ -43,10 +43,13 @@ class HttpTransport:
 
 
 def fetch(feeds: DataFrame, transport=HttpTransport(), parallelism: int | None = None) -> DataFrame:
-    """One payload row per registered feed: fetch time, HTTP status, body and error."""
+    """One payload row per registered feed: fetch time, HTTP status, body and error.
+
+    Feeds are dealt to ``parallelism`` tasks, by default as many as the session
+    has shuffle partitions, so that a slow one holds up few others.
+    """
     cols = feeds.select("feed_id", "source", "url", "kind", "item_limit")
-    if parallelism:
-        cols = cols.repartition(parallelism)
+    cols = cols.repartition(parallelism or int(feeds.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def run(batches):
         for pdf in batches:

@@ -62,7 +62,7 @@ class SinkWriteError(RuntimeError):
     """A sink write failed."""
 
 
-def _write_tagged(df: DataFrame, path: str, fmt: str, partitions: list[str]) -> None:
+def write_tagged(df: DataFrame, path: str, fmt: str, partitions: list[str]) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -107,7 +107,7 @@ class EnrichSinks:
                 raise StopRequested(f"stop requested after serving write of batch {batch_id}")
             # One writer per date folder (split by adaptive execution when a date is hot).
             lake_rows = tagged.select(*KEY, *LAKE_COLUMNS, "run", "batch").hint("rebalance", *PARTITION_COLUMNS)
-            _write_tagged(lake_rows, self.lake_path, self.lake_format, [*PARTITION_COLUMNS, "batch"])
+            write_tagged(lake_rows, self.lake_path, self.lake_format, [*PARTITION_COLUMNS, "batch"])
         finally:
             rows.unpersist()
 
@@ -116,12 +116,12 @@ class EnrichSinks:
         try:
             if batch_id in self.fail_serving:
                 raise SinkWriteError(f"serving write of batch {batch_id} failed")
-            _write_tagged(out, self.serving_path, "parquet", ["batch"])
+            write_tagged(out, self.serving_path, "parquet", ["batch"])
         except Exception as exc:
             if self.on_error != "park" or self.park_path is None:
                 raise
             log.error("serving write of batch %s failed, batch parked: %s", batch_id, exc)
-            _write_tagged(tagged.select(*ENRICHED_COLUMNS, "run", "batch"), self.park_path, "parquet", ["batch"])
+            write_tagged(tagged.select(*ENRICHED_COLUMNS, "run", "batch"), self.park_path, "parquet", ["batch"])
             self.parked += 1
 
 

@@ -79,15 +79,20 @@ class KafkaTopic:
 
 
 def stage_topic(raw: DataFrame, path: str, batches: int, files: int) -> None:
-    """Write a landed topic table as ``batches`` micro-batches of ``files`` files each, in offset order.
+    """Write a landed topic table as ``batches`` micro-batches of ``files`` files each, in offset order."""
+    folded = raw.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("n_copies"))
+    numbered = messages.expand_copies(folded).select(*TOPIC_COLUMNS)
+    stage_in_order(numbered, path, batches, files, "msg_partition", "msg_offset")
+
+
+def stage_in_order(rows: DataFrame, path: str, batches: int, files: int, *order: str) -> None:
+    """Write ``rows`` as ``batches`` micro-batches of ``files`` files each, in the order of the columns ``order``.
 
     A stream reads files in the order of their modification, so the batches
     are written one after the other, each by ``files`` tasks.
     """
-    folded = raw.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("n_copies"))
-    numbered = messages.expand_copies(folded).select(*TOPIC_COLUMNS)
-    ordered = numbered.repartitionByRange(batches, "msg_partition", "msg_offset")
-    parts = stored(ordered.withColumn("batch", F.spark_partition_id()), "topic-parts")
+    ordered = rows.repartitionByRange(batches, *order)
+    parts = stored(ordered.withColumn("batch", F.spark_partition_id()), "parts-in-order")
     for batch in range(batches):
         part = parts.where(F.col("batch") == batch).drop("batch")
         part.repartition(files).write.mode("append").parquet(path)
