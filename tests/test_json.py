@@ -26,6 +26,7 @@ def test_values_as_text(spark):
     cases = {
         "1.50": "1.50", "1e3": "1e3", "-12345678901234567890.10": "-12345678901234567890.10", " 7 ": "7", "true": "true",
         '{"a": [1.50, "2.50", {"b":\t-0.0}], "c": "x \\" 1"}': '{"a":[1.50,"2.50",{"b":-0.0}],"c":"x \\" 1"}',
+        '{"a": "\U0001f4c8 \\\\uD83D \\n é \\"1"}': '{"a":"\U0001f4c8 \\\\uD83D \\n é \\"1"}',
         '"a 1.50 \\" : 2"': 'a 1.50 " : 2', "null": None, '""': "", "[]": "[]", '"\ue000 3"': "\ue000 3",
     }
     rows = [('{"title": ' + value + ', "n": 1, "summary": "at 10:20"}', want) for value, want in cases.items()]

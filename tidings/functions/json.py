@@ -43,6 +43,13 @@ def _alone(text: Column) -> Column:
     return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
 
 
+def _with_characters(text: Column) -> Column:
+    r"""JSON text with emoji and the like as characters, where Spark writes them as pairs of ``\uD...`` escapes."""
+    others = F.regexp_replace(text, r"\\(?!uD[89A-F][0-9A-F]{2})|(?<=\\)\\", r"\\\\")
+    quoted = F.concat(F.lit('{"text":"'), F.replace(others, F.lit('"'), F.lit('\\"')), F.lit('"}'))
+    return F.when(text.contains("\\uD"), F.coalesce(F.from_json(quoted, "text string")["text"], text)).otherwise(text)
+
+
 def strict(text: Column, fields: T.StructType) -> Column:
     """``text`` read as an object of text ``fields``; null unless it is exactly one well-formed JSON object.
 
@@ -52,7 +59,9 @@ def strict(text: Column, fields: T.StructType) -> Column:
     marked = F.from_json(F.regexp_replace(text, _NUMBER, f'$1"{_MARK}$2"'), kind, _STRICT)
 
     def unmarked(read: Column) -> Column:
-        return F.struct(*[F.regexp_replace(read[n], f'"{_MARK}([^"]*)"|^{_MARK}', "$1").alias(n) for n in fields.names])
+        written = {n: F.regexp_replace(read[n], f'"{_MARK}([^"]*)"|^{_MARK}', "$1") for n in fields.names}
+        nested = {n: read[n].rlike(r"^[{\[]") for n in fields.names}
+        return F.struct(*[F.when(nested[n], _with_characters(written[n])).otherwise(written[n]).alias(n) for n in fields.names])
 
     def values(read: Column) -> Column:
         with_numbers = text.rlike(_MAY_HOLD_NUMBER) & ~text.contains(_MARK)
