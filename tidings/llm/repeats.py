@@ -44,7 +44,7 @@ COMMON = 1 << 20
 #: A phrase is counted where a task's share of text has so many such suffixes; rarer ones hardly fill a group.
 COUNTED = 64
 #: Text whose repeats a task settles by itself before it passes suffixes on.
-SHARD_BYTES = 1 << 22
+SHARD_BYTES = 1 << 21
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
