@@ -59,8 +59,10 @@ def dealt(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     cuts = np.append(np.flatnonzero(np.diff(ordered, prepend=-1)), len(ordered))
     arrays = [pa.array(ordered[cuts[:-1]], pa.int32())]
     for values in columns.values():
-        data, size = memoryview(np.ascontiguousarray(values[order]).tobytes()), values[:1].nbytes
-        arrays.append(pa.array([data[a * size : b * size] for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()))
+        # One buffer for all rows: thousands of small ones would scatter over memory and keep it from being freed.
+        offsets = (cuts * values.dtype.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values[order].tobytes())]
+        arrays.append(pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers))
     return pa.RecordBatch.from_arrays(arrays, names=["bucket", *columns])
 
 
