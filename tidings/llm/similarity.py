@@ -265,7 +265,7 @@ def similar_documents(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sets = stored(texts.mapInArrow(_described(length, "id", "text"), "id long, size long, digest long"), "shingle-sets")
     filled = sets.where("id is not null and size > 0")
-    classes = filled.groupBy("size", "digest").agg(F.min("id").alias("class"))
+    classes = stored(filled.groupBy("size", "digest").agg(F.min("id").alias("class")), "set-classes")
     members = stored(filled.join(classes, ["size", "digest"]).select("id", "size", "class"), "equal-sets")
 
     records = texts.where("id is not null").mapInArrow(
@@ -300,7 +300,10 @@ def similar_documents(
             F.xxhash64("root", "band", F.least("side", "other"), F.greatest("side", "other")).alias("tile"),
         )
     )
-    compared = stored(tiles, "tiles").join(texts, "id").repartition(groups // 4, "tile").sortWithinPartitions("tile", "id")
+    tiles = stored(tiles, "tiles")
+    # Most texts are in no tile, so they are left out before any is shuffled.
+    placed_texts = texts.join(stored(tiles.select("id").distinct(), "placed-ids"), "id", "left_semi")
+    compared = tiles.join(placed_texts, "id").repartition(groups // 4, "tile").sortWithinPartitions("tile", "id")
     links = components(compared.mapInArrow(_compare(bands, length), "a long, b long"))
 
     grouped = members.join(links.withColumnRenamed("node", "class"), "class", "left").select(
