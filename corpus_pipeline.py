@@ -28,8 +28,11 @@ def _as_before(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules, and all of hosts that mostly fail them."""
-    judged = quality.judge_hosts(stored(quality.measure(docs), "measured-documents"))
-    return judged.where("kept").select(*docs.columns)
+    rows = numbered(docs, "doc_id", "text", "_row")
+    # Texts are left out of what is stored, and join the verdicts at the end.
+    measured = quality.measure(rows.select("_row", "source", "text")).select("_row", "source", "base_failed")
+    kept = quality.judge_hosts(stored(measured, "measured-documents")).where("kept").select("_row")
+    return rows.join(stored(kept, "kept-documents"), "_row", "left_semi").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
