@@ -55,6 +55,10 @@ class Bands:
         """The shingles two similar sets can differ in, given the sum of their sizes."""
         return sizes * (100 - self.percent) // (100 + self.percent)
 
+    def most_of(self, size: np.ndarray, band: np.ndarray) -> np.ndarray:
+        """The shingles in which a set of ``size`` can differ from a similar one that is compared in ``band``."""
+        return self.differing(size + np.minimum(size * 100 // self.percent, self.lows[band + 1] - 1))
+
     def of(self, size: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.lows, size, side="right") - 1
 
@@ -129,7 +133,7 @@ def _segments(bands: Bands, length: int, groups: int, id_col: str, text_col: str
             of, segment, sums = of[first], segment[first], np.add.reduceat(scrambled[own], first)
             # A set with so few filled segments may agree with a similar one in empty segments alone.
             filled = np.bincount(of, minlength=len(size))
-            for poor in np.flatnonzero(used & (filled <= bands.most[tile])):
+            for poor in np.flatnonzero(used & (filled <= bands.most_of(size, tile))):
                 empty = np.setdiff1d(np.arange(cuts[poor], dtype=np.uint64), segment[of == poor])
                 of = np.append(of, np.full(len(empty), poor))
                 segment, sums = np.append(segment, empty), np.append(sums, np.zeros(len(empty), np.uint64))
