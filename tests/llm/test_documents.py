@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tidings.llm import decontamination, packing, quality, repeats, similarity
+from tidings.sources.scratch import stored
 
 SCHEMA = "doc_id long, text string, source string, n_words string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -117,6 +118,34 @@ def test_similar_documents(docs, texts, length, percent):
     assert len(set(root.values())) < len(texts) - 10
 
 
+def test_segments_too_common_to_gather_still_connect_sets(docs, monkeypatch):
+    want = by_id(similarity.similar_documents(docs))
+    monkeypatch.setattr(similarity, "COMMON", 1)
+    monkeypatch.setattr(similarity, "COUNTED", 2)
+    assert by_id(similarity.similar_documents(docs)) == want
+
+
+def test_shared_passages_make_no_candidates(spark, monkeypatch):
+    """Documents that quote three of ten common passages each, a third of their text, are not compared."""
+    quotes = [" ".join(f"q{n}_{i}" for i in range(20)) for n in range(10)]
+    rows = [
+        (d, " ".join([quotes[(d * k) % 10] for k in (1, 3, 7)] + [f"w{d}_{i}" for i in range(120)])) for d in range(300)
+    ]
+    rows += [(1000 + d, f"{text} more") for d, text in rows[:5]]
+    compared = []
+
+    def seen(df, name):
+        kept = stored(df, name)
+        if name == "placed-ids":
+            compared.extend(row.id for row in kept.collect())
+        return kept
+
+    monkeypatch.setattr(similarity, "stored", seen)
+    found = by_id(similarity.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {d for d, row in found.items() if row.component_id != d} == set(range(1000, 1005))
+    assert sorted(compared) == [*range(5), *range(1000, 1005)]
+
+
 def test_benchmark_passages(spark, docs, texts):
     short, longer = texts[0].split()[3:6], texts[1].split()[5:25]
     items = [("a", " ".join(short)), ("b", " ".join(longer).upper()), ("c", None), (None, "one"), ("b", "--")]

@@ -6,10 +6,13 @@ found.  It compares sets in tiles.
 1. Sizes are cut into bands.  Similar sets are of similar size, so a set is
    compared in its own band and, if large enough for it, in the next.
 2. In a band, similar sets differ in at most ``d`` shingles.  Each set is cut
-   by hash into more than ``d`` segments, so two similar ones agree in at least
-   one whole segment.  Sets that share a segment, directly or through others,
-   form a candidate group; each task hands on a segment's first set only, so
-   no segment gathers more rows than there are tasks.
+   by hash into some more than ``d`` segments, so two similar ones agree in
+   all but ``d`` of them.  With segments in one order for all sets, the rarest
+   first, they then agree in one of the first ``d + 1`` of each.  Segments that
+   no other set has come first and settle most sets: those have no candidates.
+   Sets that share one of their first segments, directly or through others,
+   form a candidate group.  A passage that many documents quote is common, so
+   it comes last and groups only sets that hold little else.
 3. Within a group and band, sets are dealt to tiles of bounded size.  A
    hashed bitmap stands for each set: the bits in which two bitmaps differ are
    at most the shingles in which the sets differ, which bounds their overlap
@@ -37,6 +40,12 @@ from tidings.sources.scratch import stored
 SHARD_BYTES = 1 << 22
 #: Shingles in one side of a tile.
 TILE = 1 << 21
+#: Shingles whose segments are ranked in one group, on average.
+GROUP = 1 << 23
+#: A segment of more sets than this is ranked as common without gathering them.
+COMMON = 1 << 20
+#: A segment is counted where a task's share of text has it so often; rarer ones hardly fill a group.
+COUNTED = 4
 
 
 class Bands:
@@ -49,7 +58,7 @@ class Bands:
             lows.append(max(lows[-1] + 1, lows[-1] * 100 * 100 // (percent * percent)))
         self.lows = np.array(lows, np.int64)
         self.most = self.differing(2 * (self.lows[1:] - 1))
-        self.segments = self.most + 1 + (self.most > 0) + self.most // 16  # some, since segments may be empty
+        self.segments = self.most + 1 + (self.most + 2) // 3  # the last third may be common
 
     def differing(self, sizes: np.ndarray) -> np.ndarray:
         """The shingles two similar sets can differ in, given the sum of their sizes."""
@@ -101,78 +110,174 @@ def _stars(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return np.stack([order[first], least]) if len(key) else one.reshape(2, 0), pairs[0], pairs[1]
 
 
-def _segments(bands: Bands, length: int, groups: int, id_col: str, text_col: str):
+#: The first byte of a segment's rank tells how common it is; the rest, and its last bit above all, are its hash's.
+_HASH = np.uint64((1 << 56) - 1)
+_COMMON, _EMPTY = np.uint64(254 << 56), np.uint64(255 << 56)
+
+
+def _digests(sets: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """A digest of each text's set."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(sets))])
+    return mix(sums[begin[1:]] - sums[begin[:-1]])
+
+
+def _segments(bands: Bands, sets: np.ndarray, begin: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For the two bands a set may be compared in: keys of its filled segments, the text of each, and who is compared.
+
+    The last are texts, their bands, and how many of their segments may have to be shared ones.  The last bit of a
+    key tells apart the two bands of a set.  Of equal sets only the first takes part, and none that only equal ones
+    are similar to.
+    """
+    size = np.diff(begin)
+    _, first = np.unique(_digests(sets, begin), return_index=True)
+    different = np.zeros(len(size), bool)
+    different[first] = True
+    text, scrambled = np.repeat(np.arange(len(size)), size), mix(sets)
+    band = bands.of(np.maximum(size, 1))
+    for lifted in (0, 1):
+        tile = band + lifted
+        most = bands.most_of(size, tile)
+        used = different & (size > 0) & (most > 0)
+        if lifted:
+            used &= bands.rises(np.maximum(size, 1))
+        own = used[text]
+        if not own.any():
+            continue
+        of = text[own]
+        # Segments are ranges of hashes, so a sorted set holds each in one piece.
+        segment = ((sets[own] >> np.uint64(32)) * bands.segments[tile].astype(np.uint64)[of]) >> np.uint64(32)
+        new = np.ones(len(of), bool)
+        new[1:] = (of[1:] != of[:-1]) | (segment[1:] != segment[:-1])
+        first = np.flatnonzero(new)
+        of, sums = of[first], np.add.reduceat(scrambled[own], first)
+        key = _keys(sums, tile[of], segment[first])
+        compared = np.flatnonzero(used)
+        filled = np.bincount(of, minlength=len(size))[compared]
+        yield key, of, segment[first], compared, tile[compared], most[compared] + 1 - filled
+
+
+def _keys(sums: np.ndarray, tile: np.ndarray, segment: np.ndarray) -> np.ndarray:
+    tile = tile.astype(np.uint64)
+    return mix(sums ^ mix((tile << np.uint64(40)) | segment)) & ~np.uint64(1) | tile & np.uint64(1)
+
+
+def _asked(bands: Bands, length: int, groups: int, common: np.ndarray):
+    """Segments for the groups that rank them; and, in the buckets after those, what is known of each set already."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
-            for low, high in slices(batch.column(text_col), SHARD_BYTES):
+            for low, high in slices(batch.column("text"), SHARD_BYTES):
                 yield from shard(batch.slice(low, high - low), hasher)
 
     def shard(batch: pa.RecordBatch, hasher: Hasher) -> Iterator[pa.RecordBatch]:
-        sets, begin = shingle_sets(Words(batch.column(text_col), NOT_BLANK, hasher, lower=True), length)
-        size = np.diff(begin)
-        ids = batch.column(id_col).to_numpy(zero_copy_only=False)
-        if not len(sets):
-            return
-        text, scrambled = np.repeat(np.arange(len(size)), size), mix(sets)
-        keys, docs = [], []
-        band = bands.of(np.maximum(size, 1))
-        for lifted in (0, 1):
-            used = bands.rises(np.maximum(size, 1)) & (size > 0) if lifted else size > 0
-            own = used[text]
-            if not own.any():
+        sets, begin = shingle_sets(Words(batch.column("text"), NOT_BLANK, hasher, lower=True), length)
+        ids = batch.column("id").to_numpy(zero_copy_only=False)
+
+        def known(id_: np.ndarray, key: np.ndarray, spare: np.ndarray) -> pa.RecordBatch:
+            return dealt((id_ % groups + groups).astype(np.int32), id=id_, key=key, spare=spare)
+
+        for key, of, segment, compared, tile, lack in _segments(bands, sets, begin):
+            often = np.isin(key, common)
+            if often.any():
+                yield known(ids[of[often]], key[often] & _HASH | _COMMON, np.zeros(often.sum(), "V0"))
+            rare, id_ = key[~often], ids[of[~often]]
+            yield dealt((rare % np.uint64(groups)).astype(np.int32), id=id_, key=rare, spare=np.zeros(len(rare), "V0"))
+            # A set with too few filled segments may agree with a similar one in empty segments alone.
+            for at in np.flatnonzero(lack > 0):
+                cuts = np.arange(bands.segments[tile[at]], dtype=np.uint64)
+                empty = np.setdiff1d(cuts, segment[of == compared[at]])
+                key = np.sort(_keys(np.zeros(len(empty), np.uint64), np.full(len(empty), tile[at]), empty) & _HASH)
+                key = key[: lack[at]] | _EMPTY
+                yield known(np.full(len(key), ids[compared[at]]), key, np.zeros(len(key), "V0"))
+            yield known(ids[compared], (tile & 1).astype(np.uint64), np.minimum(lack, 0).astype(np.int64))
+
+    return run
+
+
+def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple]]]:
+    """The rows of each bucket, which come in its order."""
+    bucket, rows = None, []
+    for batch in batches:
+        for row in zip(*(column.to_pylist() for column in batch.columns)):
+            if row[0] != bucket and rows:
+                yield bucket, rows
+                rows = []
+            bucket = row[0]
+            rows.append(row[1:])
+    if rows:
+        yield bucket, rows
+
+
+def _joined(rows: list[tuple], column: int, dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(row[column] for row in rows), dtype)
+
+
+def _ranked(groups: int):
+    """Segments that several sets have, with their rank, for the groups of those sets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, rows in _by_bucket(batches):
+            if bucket >= groups:
+                columns = [pa.array(values, pa.binary()) for values in zip(*rows)]
+                place = pa.array([bucket - groups] * len(rows), pa.int32())
+                yield pa.RecordBatch.from_arrays([place, *columns], names=["bucket", "id", "key", "spare"])
                 continue
-            tile = band + lifted
-            cuts = bands.segments[tile].astype(np.uint64)
-            # Segments are ranges of hashes, so a sorted set holds each in one piece.
-            segment = ((sets[own] >> np.uint64(32)) * cuts[text[own]]) >> np.uint64(32)
-            of = text[own]
-            new = np.ones(len(of), bool)
-            new[1:] = (of[1:] != of[:-1]) | (segment[1:] != segment[:-1])
-            first = np.flatnonzero(new)
-            of, segment, sums = of[first], segment[first], np.add.reduceat(scrambled[own], first)
-            # A set with so few filled segments may agree with a similar one in empty segments alone.
-            filled = np.bincount(of, minlength=len(size))
-            for poor in np.flatnonzero(used & (filled <= bands.most_of(size, tile))):
-                empty = np.setdiff1d(np.arange(cuts[poor], dtype=np.uint64), segment[of == poor])
-                of = np.append(of, np.full(len(empty), poor))
-                segment, sums = np.append(segment, empty), np.append(sums, np.zeros(len(empty), np.uint64))
-            keys.append(mix(sums ^ mix((tile[of].astype(np.uint64) << np.uint64(40)) | segment)))
-            docs.append(ids[of])
-        key, doc = np.concatenate(keys), np.concatenate(docs)
-        (first, least), a, b = _stars(key, doc)
-        key = key[first]
-        yield dealt((key % np.uint64(groups)).astype(np.int32), key=key, a=least, b=np.zeros(len(key), "V0"))
-        if len(a):
-            yield dealt((a % groups).astype(np.int32), key=np.zeros(len(a), "V0"), a=a, b=b)
+            id_, key = _joined(rows, 0, np.int64), _joined(rows, 1, np.uint64)
+            order = np.argsort(key)
+            id_, key = id_[order], key[order]
+            first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+            sets = np.diff(first, append=len(key))
+            level = np.minimum(6 * np.log2(sets), 253).astype(np.uint64) << np.uint64(56)
+            shared = np.repeat(sets > 1, sets)
+            key = (key & _HASH | np.repeat(level, sets))[shared]
+            id_ = id_[shared]
+            yield dealt((id_ % groups).astype(np.int32), id=id_, key=key, spare=np.zeros(len(key), "V0"))
+
+    return run
+
+
+def _chosen(groups: int):
+    """Of each set the first segments, if others have them; those that a task sees repeatedly are handed on once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in _by_bucket(batches):
+            sized, shared = [row for row in rows if row[2]], [row for row in rows if not row[2]]
+            id_, key = _joined(shared, 0, np.int64), _joined(shared, 1, np.uint64)
+            band = key & np.uint64(1)
+            order = np.lexsort((key, band, id_))
+            id_, key, band = id_[order], key[order], band[order]
+            if not len(key):
+                continue
+            first = np.flatnonzero(np.append(True, (id_[1:] != id_[:-1]) | (band[1:] != band[:-1])))
+            count = np.diff(first, append=len(key))
+            # Sets with segments of their own can do without as many of the shared ones.
+            spare: dict[tuple[int, int], int] = {}
+            for *at, less in zip(*(_joined(sized, n, np.int64).tolist() for n in range(3))):
+                spare[tuple(at)] = 0 if tuple(at) in spare else less  # texts that share an id keep all
+            less = [spare[at] for at in zip(id_[first].tolist(), band[first].tolist())]
+            within = np.arange(len(key)) - np.repeat(first, count)
+            chosen = within < np.repeat(count + np.array(less), count)
+            (at, least), a, b = _stars(key[chosen], id_[chosen])
+            key = key[chosen][at]
+            yield dealt((key % np.uint64(groups)).astype(np.int32), key=key, a=least, b=np.zeros(len(key), "V0"))
+            if len(a):
+                yield dealt((a % groups).astype(np.int32), key=np.zeros(len(a), "V0"), a=a, b=b)
 
     return run
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs that connect the sets which share a segment."""
-    bucket, rows = None, []
 
     def pairs(a, b) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
-    def group() -> Iterator[pa.RecordBatch]:
-        settled = [row for row in rows if row[3]]
+    for _, rows in _by_bucket(batches):
+        settled, open_ = [row for row in rows if row[2]], [row for row in rows if not row[2]]
         if settled:
-            yield pairs(*(np.frombuffer(b"".join(row[i] for row in settled), np.int64) for i in (2, 3)))
-        key = np.frombuffer(b"".join(row[1] for row in rows), np.uint64)
-        doc = np.frombuffer(b"".join(row[2] for row in rows if not row[3]), np.int64)
-        yield pairs(*_stars(key, doc)[1:])
-
-    for batch in batches:
-        for row in zip(*(column.to_pylist() for column in batch.columns)):
-            if row[0] != bucket and rows:
-                yield from group()
-                rows = []
-            bucket = row[0]
-            rows.append(row)
-    if rows:
-        yield from group()
+            yield pairs(_joined(settled, 1, np.int64), _joined(settled, 2, np.int64))
+        yield pairs(*_stars(_joined(open_, 0, np.uint64), _joined(open_, 1, np.int64))[1:])
 
 
 def linked(sets: list[np.ndarray], side: np.ndarray, bands: Bands) -> list[tuple[int, int]]:
@@ -235,20 +340,24 @@ def _compare(bands: Bands, length: int):
     return run
 
 
-def _described(length: int, id_col: str, text_col: str):
-    """Size and digest of each document's set."""
+def _described(bands: Bands, length: int, counted: int):
+    """Size and digest of each document's set; and segments that stand in many sets, with their number."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
+        names = ["id", "size", "digest", "segment"]
         for batch in batches:
-            for low, high in slices(batch.column(text_col), SHARD_BYTES):
+            for low, high in slices(batch.column("text"), SHARD_BYTES):
                 part = batch.slice(low, high - low)
-                sets, begin = shingle_sets(Words(part.column(text_col), NOT_BLANK, hasher, lower=True), length)
-                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(sets))])
-                digest = mix(sums[begin[1:]] - sums[begin[:-1]]).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(id_col), pa.array(np.diff(begin)), pa.array(digest)], names=["id", "size", "digest"]
-                )
+                sets, begin = shingle_sets(Words(part.column("text"), NOT_BLANK, hasher, lower=True), length)
+                digest = pa.array(_digests(sets, begin).view(np.int64))
+                none = pa.nulls(len(part), pa.int64())
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(begin)), digest, none], names=names)
+                for key, *_ in _segments(bands, sets, begin):
+                    key, count = np.unique(key, return_counts=True)
+                    key, count = key[count >= counted].view(np.int64), count[count >= counted]
+                    none = pa.nulls(len(key), pa.int64())
+                    yield pa.RecordBatch.from_arrays([none, pa.array(count), none, pa.array(key)], names=names)
 
     return run
 
@@ -265,18 +374,27 @@ def similar_documents(
     rows without an id have neither links nor a component.
     """
     session, bands = docs.sparkSession, Bands(percent)
-    groups = buckets(session)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = stored(texts.mapInArrow(_described(length, "id", "text"), "id long, size long, digest long"), "shingle-sets")
+    columns = "id long, size long, digest long, segment long"
+    described = stored(texts.mapInArrow(_described(bands, length, COUNTED), columns), "shingle-sets")
+    sets = described.where("segment is null").drop("segment")
     filled = sets.where("id is not null and size > 0")
     classes = stored(filled.groupBy("size", "digest").agg(F.min("id").alias("class")), "set-classes")
     members = stored(filled.join(classes, ["size", "digest"]).select("id", "size", "class"), "equal-sets")
 
-    records = texts.where("id is not null").mapInArrow(
-        _segments(bands, length, groups, "id", "text"), "bucket int, key binary, a binary, b binary"
-    )
-    shared = records.repartition(groups // 4, "bucket").sortWithinPartitions("bucket")
-    pairs = shared.mapInArrow(_candidates, "a long, b long").distinct()
+    often = described.where("segment is not null").groupBy("segment").agg(F.sum("size").alias("sets"))
+    common = np.array([row.segment for row in often.where(F.col("sets") > COMMON).collect()], np.int64).view(np.uint64)
+    shingles = filled.agg(F.sum("size")).first()[0] or 0
+    groups = max(buckets(session), -(-shingles // GROUP))
+
+    def met(records: DataFrame) -> DataFrame:
+        return records.repartition(groups // 4, "bucket").sortWithinPartitions("bucket")
+
+    columns = "bucket int, id binary, key binary, spare binary"
+    asked = texts.where("id is not null").mapInArrow(_asked(bands, length, groups, common), columns)
+    ranked = met(asked).mapInArrow(_ranked(groups), columns)
+    chosen = met(ranked).mapInArrow(_chosen(groups), "bucket int, key binary, a binary, b binary")
+    pairs = met(chosen).mapInArrow(_candidates, "a long, b long").distinct()
     for end in ("a", "b"):
         class_of = members.select(F.col("id").alias(end), F.col("class").alias(f"_{end}"))
         pairs = pairs.join(class_of, end).drop(end).withColumnRenamed(f"_{end}", end)
