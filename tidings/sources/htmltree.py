@@ -18,6 +18,7 @@ of moving it before the table.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -57,12 +58,25 @@ LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>")
 def walk(html: str) -> Iterator[tuple[str, str, object]]:
     """The events of ``html`` in document order; see the module's description."""
     stack: list[str] = []
+    opened = Counter()  # elements on the stack, by name
     links = 0  # open ``a`` elements
     at, size = 0, len(html)
 
     def closing(depth: int):
         while len(stack) > depth:
-            yield "close", stack.pop(), None
+            name = stack.pop()
+            opened[name] -= 1
+            yield "close", name, None
+
+    def open_at(names, barriers) -> int:
+        """Depth of the innermost open element of ``names`` that no barrier hides, or -1."""
+        if any(opened[name] for name in names):
+            for depth in range(len(stack) - 1, -1, -1):
+                if stack[depth] in names:
+                    return depth
+                if stack[depth] in barriers:
+                    break
+        return -1
 
     while at < size:
         lt = html.find("<", at)
@@ -100,13 +114,13 @@ def walk(html: str) -> Iterator[tuple[str, str, object]]:
                 links += name == "a" and not links  # a second ``a`` closes the first
                 continue
             if name in CLOSES_PARAGRAPH:
-                depth = _open_at(stack, {"p"}, SCOPES | {"button"})
+                depth = open_at({"p"}, SCOPES | {"button"})
                 if depth >= 0:
                     yield from closing(depth)
             if name in HEADINGS and stack and stack[-1] in HEADINGS:
                 yield from closing(len(stack) - 1)
             if name in CLOSES_LIKE:
-                depth = _open_at(stack, *CLOSES_LIKE[name])
+                depth = open_at(*CLOSES_LIKE[name])
                 if depth >= 0:
                     yield from closing(depth)
             if name == "br":
@@ -114,6 +128,7 @@ def walk(html: str) -> Iterator[tuple[str, str, object]]:
             elif name not in VOID:
                 yield "open", name, attributes
                 stack.append(name)
+                opened[name] += 1
                 if attributes.endswith("/") and name in ("svg", "math", "path"):
                     yield from closing(len(stack) - 1)
             continue
@@ -126,23 +141,13 @@ def walk(html: str) -> Iterator[tuple[str, str, object]]:
         if name in ("body", "html"):  # what follows still belongs to the body
             continue
         if name in HEADINGS:
-            depth = _open_at(stack, HEADINGS, SCOPES)
+            depth = open_at(HEADINGS, SCOPES)
         elif name in ("table", "td", "th", "tr", "tbody", "thead", "tfoot", "caption"):
-            depth = _open_at(stack, {name}, {"html"} if name == "table" else {"table"})
+            depth = open_at({name}, {"html"} if name == "table" else {"table"})
         elif name in ORDINARY:
-            depth = len(stack) - 1 if stack and stack[-1] == name else _open_at(stack, {name}, CLOSES_PARAGRAPH | SCOPES)
+            depth = len(stack) - 1 if stack and stack[-1] == name else open_at({name}, CLOSES_PARAGRAPH | SCOPES)
         else:
-            depth = _open_at(stack, {name}, SCOPES - {name})
+            depth = open_at({name}, SCOPES - {name})
         if depth >= 0:
             yield from closing(depth)
     yield from closing(0)
-
-
-def _open_at(stack: list[str], names, barriers) -> int:
-    """Depth of the innermost open element of ``names`` that no barrier hides, or -1."""
-    for depth in range(len(stack) - 1, -1, -1):
-        if stack[depth] in names:
-            return depth
-        if stack[depth] in barriers:
-            return -1
-    return -1
