@@ -59,6 +59,22 @@ def test_names_of_wrappers_do_not_cost_the_article():
     assert extraction.main_text(f"<div class='has-sidebar'><div>{body}</div>{thread}</div>") == want
 
 
+def test_parts_left_out_end_a_line_only_if_they_are_blocks():
+    page = "<article><div>Intro text<{0}>x</{0}>more text</div></article>"
+    assert extraction.main_text(page.format("aside")) == "Intro text\nmore text"
+    assert extraction.main_text(page.format("button")) == "Intro text more text"
+
+
+def test_title_beside_the_text():
+    text = "<p>" + "A sentence, which says something. " * 10 + "</p>"
+    page = f"<body><h1>The title</h1><div>{text * 3}</div></body>"
+    assert extraction.main_text(page).split("\n")[0] == "The title"
+
+
+def test_deeply_nested_page():
+    assert extraction.main_text("<div>a" * 30_000).count("\n") == 29_999
+
+
 def test_formulas_stay_in_their_paragraph():
     formula = "<math><mi>a</mi><mo>=</mo><mi>b</mi><annotation encoding='application/x-tex'>a=b</annotation></math>"
     assert extraction.main_text(f"<p>We know that {formula}, as said.</p>") == "We know that a=b, as said."

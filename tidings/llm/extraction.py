@@ -22,13 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tidings.llm.arrow import batch_with, schema_with, slices
-from tidings.sources.htmltree import walk
+from tidings.sources.htmltree import HEADINGS, walk
 
 #: Elements whose content is never part of an article.
 LEFT_OUT = frozenset(
     "annotation annotation-xml aside audio button canvas datalist dialog embed footer form head map menu nav object "
     "option search select svg template video".split()
 )
+#: Those of them that stand within a line of text.
+WITHIN_LINE = frozenset(
+    "annotation annotation-xml audio button canvas datalist embed map object option select svg template video".split()
+)
 #: Words in a class, id or role that mark a part beside the article.
 BESIDE = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|adsense|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|"
@@ -155,11 +159,8 @@ def _article(html: str, wrappers: frozenset[int]) -> tuple[str, int, int]:
                 while around is not None and share > 0.1:
                     around.points += earned * share
                     around, share = around.parent, share / 2
-            around = at
-            while around is not None:
-                around.chars += size
-                around.linked += link
-                around = around.parent
+            at.chars += size
+            at.linked += link
         linked = 0
 
     for kind, value, more in walk(html):
@@ -181,7 +182,12 @@ def _article(html: str, wrappers: frozenset[int]) -> tuple[str, int, int]:
                 names = _beside(value, more, articles > 0)
                 if names is not None and number not in wrappers:
                     skip, by_name = depth, names != ""
-                    text.append("" if formula else " ")
+                    if formula:
+                        pass
+                    elif value in WITHIN_LINE:
+                        text.append(" ")
+                    else:
+                        end_block()
                 elif value == "math" or formula:
                     formula = formula or depth
                 else:
@@ -200,6 +206,8 @@ def _article(html: str, wrappers: frozenset[int]) -> tuple[str, int, int]:
                 end_block()
                 at.last = len(blocks)
                 articles -= at.name == "article"
+                at.parent.chars += at.chars
+                at.parent.linked += at.linked
                 at = at.parent
             depth -= 1
     end_block()
@@ -223,7 +231,11 @@ def _article(html: str, wrappers: frozenset[int]) -> tuple[str, int, int]:
         if e is best
         or e.parent is best.parent
         and e.parent is not None
-        and (e.score() >= enough or e.name == "p" and e.chars > 80 and e.linked < 0.25 * e.chars)
+        and (
+            e.score() >= enough
+            or e.name == "p" and e.chars > 80 and e.linked < 0.25 * e.chars
+            or e.name in HEADINGS and e.last == best.first and not e.linked  # its title
+        )
     ]
     return "\n".join(block for e in kept for block in blocks[e.first : e.last]), taken, named
 
