@@ -180,13 +180,16 @@ def test_quality_measures_and_hosts(spark, docs, texts):
         seen = Counter(zip(words, words[1:], words[2:]))
         inside = {i + n for i, w in enumerate(zip(words, words[1:], words[2:])) if seen[w] > 1 for n in range(3)}
         lines = [line for line in text.split("\n") if WORD.search(line)]
-        return len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(inside)
+        symbols = sum(text.count(c) for c in "#*$%&|<>")
+        failed = len(words) < 50 or 100 * len(inside) > 50 * len(words)
+        return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(inside), failed
 
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     measured = quality.measure(docs)
     got = by_id(quality.judge_hosts(measured))
     for key, text in texts.items():
         row = got[key]
-        assert (row.n_words, row.word_chars, row.n_dup_lines, row.n_repeat_words) == plain(text or "")
+        assert tuple(row[c] for c in measures) == plain(text or "")
         assert row.kept is (not row.base_failed)  # no host fails in most of its texts
     bad = [(i, "short", "bad" if i < 40 else None, "") for i in range(50)]
     good = [(100 + i, texts[i % 30] + " " + texts[(i + 1) % 30], "bad" if i < 2 else "good", "") for i in range(40)]
@@ -194,6 +197,17 @@ def test_quality_measures_and_hosts(spark, docs, texts):
     assert not judged[100].base_failed and not judged[100].kept and judged[139].kept
 
 
+def test_one_failure_does_not_condemn_a_small_host(spark):
+    """Of hosts with one document each a few fail, and larger ones fail rarely or mostly."""
+    rows = [(f"small{n}", n < 5) for n in range(100)] + [("large", n < 10) for n in range(400)]
+    rows += [("bad", n < 90) for n in range(100)]
+    rates = quality.host_rates(spark.createDataFrame(rows, "source string, base_failed boolean"))
+    rate = {row.host: row.failure_rate for row in rates.collect()}
+    assert 0.02 < rate["large"] < 0.05 < rate["small9"] < rate["small1"] and rate["bad"] > 0.85
+    alike = spark.createDataFrame([(f"h{n % 50}", n < 50) for n in range(500)], "source string, base_failed boolean")
+    assert {round(row.failure_rate, 6) for row in quality.host_rates(alike).collect()} == {0.1}
+
+
 def test_packing_keeps_every_token(docs, texts):
     from tokenizers import Tokenizer
 

@@ -35,28 +35,39 @@ def _repeated_words(words: Column) -> Column:
     """How many of ``words`` lie in three-word windows that occur more than once among them."""
     size = F.size(words)
 
+    def window(i: Column) -> Column:
+        return F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
+
     def hashes(use: Callable[[Column], Column]) -> Column:
-        return F.transform(
-            F.sequence(F.lit(0), size - 3),
-            lambda i: use(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)), i),
+        return F.transform(F.sequence(F.lit(0), size - 3), lambda i: use(window(i), i))
+
+    def alike(values: Column, part: Callable[[Column], Column]) -> Column:
+        """Those of the sorted ``values`` that agree with a neighbour in ``part``."""
+        return F.filter(
+            values,
+            lambda x, i: (part(x) == part(F.get(values, i - 1))) | (part(x) == part(F.get(values, i + 1))),
         )
 
     def covered(bits: Column) -> Column:
-        # Each window as one number, its hash in the high bits and its position in the low ones: sorted, equal
-        # windows are neighbours.
+        # Each window as one number, the start of its hash in the high bits and its position in the low ones: sorted,
+        # equal windows are neighbours.  Those few are then told apart by their whole hashes.
         def high(code: Column) -> Column:
             return F.call_function("shiftright", code, bits)
 
-        def places(codes: Column) -> Column:
-            found = F.filter(
-                codes,
-                lambda code, i: (high(code) == high(F.get(codes, i - 1))) | (high(code) == high(F.get(codes, i + 1))),
+        def position(code: Column) -> Column:
+            return code.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1).cast("int")
+
+        def whole(codes: Column) -> Column:
+            return F.sort_array(
+                F.transform(codes, lambda code: _let(position(code), lambda i: F.struct(window(i).alias("hash"), i.alias("at"))))
             )
-            at = F.transform(found, lambda code: code.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1))
+
+        def places(found: Column) -> Column:
+            at = F.transform(alike(found, lambda x: x["hash"]), lambda x: x["at"])
             return F.size(F.array_distinct(F.flatten(F.transform(at, lambda x: F.array(x, x + 1, x + 2)))))
 
         codes = hashes(lambda hash_, i: F.call_function("shiftleft", high(hash_), bits).bitwiseOR(i.cast("long")))
-        return _let(F.sort_array(codes), places)
+        return _let(_let(F.sort_array(codes), lambda x: whole(alike(x, high))), places)
 
     # Most texts repeat nothing, which the hashes alone tell.
     alone = _let(hashes(lambda hash_, _: hash_), lambda all_: F.size(F.array_distinct(all_)) == F.size(all_))
@@ -97,18 +108,34 @@ def measure(docs: DataFrame, text_col: str = "text", min_words: int = 50, max_re
 def host_rates(measured: DataFrame, host_col: str = "source") -> DataFrame:
     """Per host its documents, failures and shrunken failure rate.
 
-    The prior has the mean and variance of the hosts' own rates (by moments).
-    Where hosts do not differ, each gets the common rate.
+    The prior is fitted by moments to the failures of all hosts, each weighted
+    by its documents: what hosts differ by beyond the chance of small numbers
+    sets how far a host's own rate counts.  The prior weighs as much as two
+    documents at least.  Where hosts do not differ beyond chance, each gets the
+    common rate.
     """
     hosts = measured.groupBy(F.col(host_col).alias("host")).agg(
         F.count("*").alias("documents"), F.count_if("base_failed").alias("failures")
     )
-    rate = F.col("failures") / F.col("documents")
-    prior = hosts.agg(F.struct(F.avg(rate).alias("mean"), F.var_pop(rate).alias("variance"))).scalar()
-    mean, variance = prior["mean"], prior["variance"]
-    strength = mean * (1 - mean) / F.nullif(variance, F.lit(0.0)) - 1
-    shrunken = (F.col("failures") + mean * strength) / (F.col("documents") + strength)
-    return hosts.withColumn("failure_rate", F.coalesce(shrunken, mean))
+    n, failed = F.col("documents").cast("double"), F.col("failures")
+    sums = hosts.agg(
+        F.count("*").alias("hosts"),
+        F.sum(n).alias("all"),
+        F.sum(n * n).alias("squares"),
+        (F.sum(failed) / F.sum(n)).alias("mean"),
+        F.sum(failed * failed / n).alias("spread"),
+    )
+    mean, all_ = F.col("mean"), F.col("all")
+    chance = F.col("hosts") - 1
+    # The correlation of two documents of one host, from 0 (hosts do not matter) to that of an even prior.
+    beyond = (F.col("spread") - all_ * mean * mean) / F.nullif(mean * (1 - mean), F.lit(0.0)) - chance
+    alike = F.least(beyond / F.nullif(all_ - F.col("squares") / all_ - chance, F.lit(0.0)), F.lit(1 / 3))
+    strength = F.when(alike > 0, 1 / alike - 1)
+    prior = sums.select(F.struct(mean.alias("mean"), strength.alias("strength"))).scalar()
+
+    mean, strength = F.col("prior.mean"), F.col("prior.strength")
+    rate = F.coalesce((failed + mean * strength) / (n + strength), mean)
+    return hosts.withColumn("prior", prior).withColumn("failure_rate", rate).drop("prior")
 
 
 def judge_hosts(measured: DataFrame, host_col: str = "source", max_failure_rate: float = 0.5) -> DataFrame:
