@@ -65,6 +65,26 @@ def test_equals_plain_version(spark, percent):
     assert sorted(map(tuple, stories.story_coverage(df, percent).collect())) == plain(df.collect(), percent)
 
 
+@pytest.mark.parametrize("percent", [70, 80, 95])
+def test_long_titles(spark, percent):
+    rng = random.Random(percent)
+    words = [f"word{i}" for i in range(90)]
+    titles = [rng.sample(words, rng.randint(8, 70)) for _ in range(60)]
+    for _ in range(240):  # copies of earlier ones, with some words left out and others put in
+        title = rng.choice(titles)
+        titles.append(rng.sample(title, len(title) - rng.randint(0, len(title) // 8)) + rng.sample(words, rng.randint(0, len(title) // 8)))
+    rows = [(i, "a", " ".join(title), True) for i, title in enumerate(titles)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert sorted(map(tuple, stories.story_coverage(df, percent).collect())) == plain(df.collect(), percent)
+
+
+def test_like_titles_need_one_link_each(spark):
+    shared = [f"word{i}" for i in range(12)]
+    sets = spark.createDataFrame([(i, [*shared, f"other{i}"]) for i in range(300)], "id long, words array<string>")
+    pairs = stories.like_sets(sets).collect()
+    assert {b for _, b in pairs} == set(range(1, 300)) and len(pairs) == 299
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_stored_articles(spark, name):
     rows = spark.read.parquet(f"{folder(name)}/news_articles.parquet").collect()
