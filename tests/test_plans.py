@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tests.conftest import folder
-from tidings.plans import articles, audit, topic
+from tidings.plans import articles, audit, feeds, topic
 
 
 def _plan(df, capsys) -> str:
@@ -27,3 +27,9 @@ def test_topic_decode_is_native(spark, capsys):
     plan = _plan(topic.decode_messages(spark, folder("sf0.001")), capsys)
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "HashAggregate" in plan and "Window" not in plan
+
+
+def test_payloads_are_parsed_once_and_row_by_row(spark, capsys):
+    plan = _plan(feeds.collect_articles(spark, folder("sf0.001")), capsys)
+    assert plan.count("Arguments: [rss_items(") == 1
+    assert "ArrowEvalPython" not in plan  # a batch of thousands of payloads would fill a worker's memory
