@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,3 +57,14 @@ def test_no_rows(spark, tmp_path):
     path = str(tmp_path / "texts.parquet")
     spark.createDataFrame([], "doc_id long, text string").write.parquet(path)
     assert duplicates.duplicates(spark, path).collect() == []
+
+
+def test_state_of_few_texts_reserves_no_disk(spark, tmp_path):
+    def logs():
+        return {log for folder in Path(tempfile.gettempdir()).glob("spark*") for log in folder.rglob("MANIFEST-*")}
+
+    path, before = str(tmp_path / "texts.parquet"), logs()
+    spark.createDataFrame(TEXTS, "doc_id long, text string").write.parquet(path)
+    duplicates.duplicates(spark, path)
+    new = logs() - before
+    assert new and all(log.stat().st_blocks * 512 < 1 << 20 for log in new)
