@@ -146,6 +146,33 @@ def test_shared_passages_make_no_candidates(spark, monkeypatch):
     assert sorted(compared) == [*range(5), *range(1000, 1005)]
 
 
+def test_near_copies_are_paired_once_however_much_they_share(spark):
+    words = [f"w{i}" for i in range(200)]
+    rows = [(d, " ".join([*words[:d], f"changed{d}", *words[d + 1 :]])) for d in range(100)]
+    df = spark.createDataFrame(rows, "id long, text string").repartition(2)
+    groups, bands = 16, similarity.Bands(80)
+
+    def met(records):
+        return records.repartition(4, "bucket").sortWithinPartitions("bucket")
+
+    columns = "bucket int, id binary, key binary, spare binary"
+    asked = df.mapInArrow(similarity._asked(bands, 5, groups, similarity.np.zeros(0, "u8")), columns)
+    chosen = met(met(asked).mapInArrow(similarity._ranked(groups), columns)).mapInArrow(
+        similarity._chosen(groups), "bucket int, key binary, a binary, b binary, widest binary"
+    )
+    pairs = [tuple(row) for row in met(chosen).mapInArrow(similarity._candidates, "a long, b long").collect()]
+    assert {end for pair in pairs for end in pair} == set(range(100))
+    assert len(pairs) < 500  # a few for each copy, not one for each segment it shares
+
+
+def test_few_shingles_get_few_groups(docs, monkeypatch):
+    """A row goes from every task to every group, so their number must not follow that of the partitions."""
+    seen, asked = [], similarity._asked
+    monkeypatch.setattr(similarity, "_asked", lambda bands, length, groups, common: seen.append(groups) or asked(bands, length, groups, common))
+    similarity.similar_documents(docs)
+    assert seen == [1]
+
+
 def test_benchmark_passages(spark, docs, texts):
     short, longer = texts[0].split()[3:6], texts[1].split()[5:25]
     items = [("a", " ".join(short)), ("b", " ".join(longer).upper()), ("c", None), (None, "one"), ("b", "--")]

@@ -40,8 +40,8 @@ from tidings.sources.scratch import stored
 SHARD_BYTES = 1 << 22
 #: Shingles in one side of a tile.
 TILE = 1 << 21
-#: Shingles whose segments are ranked in one group, on average.
-GROUP = 1 << 23
+#: Shingles whose segments are ranked in one group, on average: at most, and at least if that leaves more than one.
+GROUP, SMALL_GROUP = 1 << 23, 1 << 18
 #: A segment of more sets than this is ranked as common without gathering them.
 COMMON = 1 << 20
 #: A segment is counted where a task's share of text has it so often; rarer ones hardly fill a group.
@@ -113,6 +113,7 @@ def _stars(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
 #: The first byte of a segment's rank tells how common it is; the rest, and its last bit above all, are its hash's.
 _HASH = np.uint64((1 << 56) - 1)
 _COMMON, _EMPTY = np.uint64(254 << 56), np.uint64(255 << 56)
+_LEVEL = np.uint64(255 << 56)
 
 
 def _digests(sets: np.ndarray, begin: np.ndarray) -> np.ndarray:
@@ -238,7 +239,11 @@ def _ranked(groups: int):
 
 
 def _chosen(groups: int):
-    """Of each set the first segments, if others have them; those that a task sees repeatedly are handed on once."""
+    """Of each set the first segments, if others have them; those that a task sees repeatedly are handed on once.
+
+    With each goes the widest of its set's chosen segments: the one that most sets have or, of several, that with the
+    smallest hash.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in _by_bucket(batches):
@@ -258,15 +263,31 @@ def _chosen(groups: int):
             less = [spare[at] for at in zip(id_[first].tolist(), band[first].tolist())]
             within = np.arange(len(key)) - np.repeat(first, count)
             chosen = within < np.repeat(count + np.array(less), count)
+            widest = np.repeat(np.minimum.reduceat(np.where(chosen, key ^ _LEVEL, ~np.uint64(0)), first), count) ^ _LEVEL
             (at, least), a, b = _stars(key[chosen], id_[chosen])
-            key = key[chosen][at]
-            yield dealt((key % np.uint64(groups)).astype(np.int32), key=key, a=least, b=np.zeros(len(key), "V0"))
+            key, widest = key[chosen][at], widest[chosen][at]
+            none = np.zeros(len(key), "V0")
+            yield dealt((key % np.uint64(groups)).astype(np.int32), key=key, a=least, b=none, widest=widest)
             if len(a):
-                yield dealt((a % groups).astype(np.int32), key=np.zeros(len(a), "V0"), a=a, b=b)
+                none = np.zeros(len(a), "V0")
+                yield dealt((a % groups).astype(np.int32), key=none, a=a, b=b, widest=none)
 
     return run
 
 
+def _unconnected(key: np.ndarray, widest: np.ndarray) -> np.ndarray:
+    """Per segment the sets to connect there; of those with one widest segment, that one connects all but the first.
+
+    Near copies share many segments, and would otherwise be paired again in each.
+    """
+    order = np.lexsort((widest, key))
+    key, widest = key[order], widest[order]
+    needed = key == widest
+    needed[:1] = True
+    needed[1:] |= (key[1:] != key[:-1]) | (widest[1:] != widest[:-1])
+    return order[needed]
+
+
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs that connect the sets which share a segment."""
 
@@ -277,7 +298,9 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         settled, open_ = [row for row in rows if row[2]], [row for row in rows if not row[2]]
         if settled:
             yield pairs(_joined(settled, 1, np.int64), _joined(settled, 2, np.int64))
-        yield pairs(*_stars(_joined(open_, 0, np.uint64), _joined(open_, 1, np.int64))[1:])
+        key, id_, widest = (_joined(open_, n, dtype) for n, dtype in ((0, np.uint64), (1, np.int64), (3, np.uint64)))
+        needed = _unconnected(key, widest)
+        yield pairs(*_stars(key[needed], id_[needed])[1:])
 
 
 def linked(sets: list[np.ndarray], side: np.ndarray, bands: Bands) -> list[tuple[int, int]]:
@@ -385,15 +408,16 @@ def similar_documents(
     often = described.where("segment is not null").groupBy("segment").agg(F.sum("size").alias("sets"))
     common = np.array([row.segment for row in often.where(F.col("sets") > COMMON).collect()], np.int64).view(np.uint64)
     shingles = filled.agg(F.sum("size")).first()[0] or 0
-    groups = max(buckets(session), -(-shingles // GROUP))
+    # Every task writes a row for each group, so few shingles get few groups, however many partitions there are.
+    groups = max(min(buckets(session), -(-shingles // SMALL_GROUP)), -(-shingles // GROUP), 1)
 
     def met(records: DataFrame) -> DataFrame:
-        return records.repartition(groups // 4, "bucket").sortWithinPartitions("bucket")
+        return records.repartition(-(-groups // 4), "bucket").sortWithinPartitions("bucket")
 
     columns = "bucket int, id binary, key binary, spare binary"
     asked = texts.where("id is not null").mapInArrow(_asked(bands, length, groups, common), columns)
     ranked = met(asked).mapInArrow(_ranked(groups), columns)
-    chosen = met(ranked).mapInArrow(_chosen(groups), "bucket int, key binary, a binary, b binary")
+    chosen = met(ranked).mapInArrow(_chosen(groups), "bucket int, key binary, a binary, b binary, widest binary")
     pairs = met(chosen).mapInArrow(_candidates, "a long, b long").distinct()
     for end in ("a", "b"):
         class_of = members.select(F.col("id").alias(end), F.col("class").alias(f"_{end}"))
@@ -425,7 +449,7 @@ def similar_documents(
     tiles = stored(tiles, "tiles")
     # Most texts are in no tile, so they are left out before any is shuffled.
     placed_texts = texts.join(stored(tiles.select("id").distinct(), "placed-ids"), "id", "left_semi")
-    compared = tiles.join(placed_texts, "id").repartition(groups // 4, "tile").sortWithinPartitions("tile", "id")
+    compared = tiles.join(placed_texts, "id").repartition(max(buckets(session), groups) // 4, "tile").sortWithinPartitions("tile", "id")
     links = components(compared.mapInArrow(_compare(bands, length), "a long, b long"))
 
     grouped = members.join(links.withColumnRenamed("node", "class"), "class", "left").select(
