@@ -173,6 +173,22 @@ def test_few_shingles_get_few_groups(docs, monkeypatch):
     assert seen == [1]
 
 
+def test_quality_rules_shuffle_no_texts(spark, capsys):
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(60)), lambda i: F.concat(F.lit("w"), i * F.col("id"))), " ")
+    df = spark.range(1, 40_001).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("host").alias("source"), F.lit("own").alias("n_words"))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "20000")  # less than the ids of all documents take
+    try:
+        left = corpus_pipeline.quality_rules(spark, df, "")
+        capsys.readouterr()
+        left.explain()
+        assert "Exchange hashpartitioning" not in capsys.readouterr().out
+        assert left.columns == df.columns and left.where("n_words = 'own'").count() == 40_000
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_benchmark_passages(spark, docs, texts):
     short, longer = texts[0].split()[3:6], texts[1].split()[5:25]
     items = [("a", " ".join(short)), ("b", " ".join(longer).upper()), ("c", None), (None, "one"), ("b", "--")]

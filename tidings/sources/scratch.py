@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from tidings.session import new_location
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` to a fresh shared folder named after ``name`` and read it back."""
     path = new_location(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
